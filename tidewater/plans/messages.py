@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.messages import classify_messages, decode_messages
@@ -88,3 +88,41 @@ def latest_user_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
         VALUE_FIELDS + ["kafka_ts", "partition", "offset"],
         count_as="versions",
     )
+
+
+def dedup_landed_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write one row per topic position (copies landed twice removed, bytes
+    unchanged) to a table and return it."""
+    out = target or work_dir(spark, "distinct_messages")
+    distinct_positions(messages(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload keys outside the 12 declared fields: how many messages
+    carry each, and since when.  Only payloads that are one strict JSON object
+    count; names compare case-sensitively."""
+    text = F.col("value").cast("string")
+    strict_object = text.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(text).isNotNull()
+    keyed = messages(spark, tables_dir).where(strict_object).select(
+        "topic", "partition", "offset", "timestamp", F.array_distinct(F.json_object_keys(text)).alias("_keys")
+    )
+    per_key = distinct_positions(keyed).select("timestamp", F.explode("_keys").alias("key_name"))
+    return (
+        per_key.where(~F.col("key_name").isin(FLAT_FIELDS))
+        .groupBy("key_name")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"))
+    )
+
+
+def reject_examples_per_reason(spark: SparkSession, tables_dir: str, per_reason: int = 5) -> DataFrame:
+    """The first ``per_reason`` rejects of each reason by (timestamp, partition, offset).
+
+    A rank filter over a window lets Spark keep only the top rows per reason in
+    every task before the shuffle, so a reason with most rejects is never
+    gathered in one task."""
+    w = Window.partitionBy("reason").orderBy("kafka_ts", "partition", "offset")
+    ranked = message_rejects(spark, tables_dir).withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= per_reason).select(
+        "reason", F.col("rank").cast("int").alias("rank"), "partition", "offset", "kafka_ts", "payload"
+    )

@@ -228,3 +228,20 @@ def postcode_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .dropDuplicates(RECORD_KEY)
     )
     return recs.groupBy("country", "kind").agg(F.count(F.lit(1)).alias("records"))
+
+
+def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per schedule: runs, successes, retried runs, runs without a duration, and
+    the mean, largest and (lower) median duration in seconds."""
+    r = runs(spark, tables_dir)
+    dur = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    r = r.withColumn("_d", dur)
+    return r.groupBy("dag_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("state") == "success").alias("succeeded"),
+        F.count_if(F.col("try_number") > 1).alias("retried"),
+        F.count_if(F.col("_d").isNull()).alias("no_duration"),
+        F.avg("_d").alias("avg_seconds"),
+        F.max("_d").alias("max_seconds"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _d)").alias("median_seconds"),
+    )

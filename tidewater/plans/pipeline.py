@@ -91,3 +91,30 @@ def ingest_pages_end_to_end(spark: SparkSession, tables_dir: str, root: str | No
     provision_table(spark, f"{loc.table}/base")
     start_consumer(spark, TopicSource(folder=f"{root}/topic"), loc, {"availableNow": True}).awaitTermination()
     return read_table_view(spark, loc.table)
+
+
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected pages, records and messages per UTC day and reason."""
+    from tidewater.plans.messages import message_rejects
+    from tidewater.plans.pages import classified_records, page_verdicts
+
+    page_df = read_table(spark, tables_dir, "api_pages")
+    pages_out = page_verdicts(page_df).where(F.col("reason").isNotNull()).select(
+        F.lit("page").alias("source"), F.to_date("fetched_at").alias("day"), "reason"
+    )
+    records_out = (
+        classified_records(page_df, "fetched_at")
+        .where(F.col("reason").isNotNull())
+        .select("page_id", "position", "fetched_at", "reason")
+        .dropDuplicates(RECORD_KEY)
+        .select(F.lit("record").alias("source"), F.to_date("fetched_at").alias("day"), "reason")
+    )
+    messages_out = message_rejects(spark, tables_dir).select(
+        F.lit("message").alias("source"), F.to_date("kafka_ts").alias("day"), "reason"
+    )
+    return (
+        pages_out.unionByName(records_out)
+        .unionByName(messages_out)
+        .groupBy("source", "day", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
