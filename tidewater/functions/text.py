@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Unicode white space plus the four ASCII separators \x1c-\x1f.
@@ -23,7 +24,7 @@ def has_edge_ws(c: Column) -> Column:
     return c.rlike(rf"(?U)^{_WS}|{_WS}\z")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC of each value (NULL stays NULL)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 CHECKPOINT_EVERY = 3
@@ -93,7 +94,7 @@ def minhash_bands(grams: Column, bands: int, rows: int) -> Column:
     """``bands`` band keys, each a hash of ``rows`` MinHash values of ``grams``.
     Grams are hashed in the JVM; the MinHash itself is a vectorised pandas UDF."""
 
-    @pandas_udf("array<long>")
+    @pandas_udf(T.ArrayType(T.LongType()))
     def keys(col: pd.Series) -> pd.Series:
         return col.map(lambda h: _band_keys(np.asarray(h, dtype=np.int64).view(np.uint64), bands, rows))
 

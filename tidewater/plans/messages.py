@@ -126,3 +126,12 @@ def reject_examples_per_reason(spark: SparkSession, tables_dir: str, per_reason:
     return ranked.where(F.col("rank") <= per_reason).select(
         "reason", F.col("rank").cast("int").alias("rank"), "partition", "offset", "kafka_ts", "payload"
     )
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statement stating what dedup_landed_messages returns.
+
+DISTINCT_POSITIONS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM topic_messages
+"""

@@ -245,3 +245,25 @@ def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("_d").alias("max_seconds"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _d)").alias("median_seconds"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs above
+# return; the test suite compares the jobs with them.
+
+RUN_DURATIONS_SQL = """
+WITH r AS (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS d FROM fetch_runs)
+SELECT dag_id, count(*) AS runs, count(*) FILTER (WHERE state = 'success') AS succeeded,
+       count(*) FILTER (WHERE try_number > 1) AS retried, count(*) FILTER (WHERE d IS NULL) AS no_duration,
+       avg(d) AS avg_seconds, max(d) AS max_seconds, quantile_disc(d, 0.5) AS median_seconds
+FROM r GROUP BY dag_id
+"""
+
+RUNS_AND_PAGES_UNMATCHED_SQL = """
+WITH p AS (SELECT DISTINCT page_id, run_id FROM api_pages)
+SELECT 'run_without_page' AS kind, r.run_id, CAST(NULL AS BIGINT) AS page_id, r.state
+FROM fetch_runs r WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = r.run_id)
+UNION ALL
+SELECT 'orphan_page', p.run_id, p.page_id, CAST(NULL AS VARCHAR)
+FROM p WHERE p.run_id IS NULL OR NOT EXISTS (SELECT 1 FROM fetch_runs r WHERE r.run_id = p.run_id)
+"""

@@ -141,3 +141,124 @@ def shared_email_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored names not in NFC or with surrounding white space."""
     return name_issues(store(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs above
+# return; the test suite compares the jobs with them.
+
+# White space as Python's str.strip sees it (Unicode White_Space plus \x1c-\x1f).
+_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space as in the email form check (Unicode White_Space).
+_EMAIL_WS = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_VALID_INSTANT = (
+    "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}Z') "
+    "AND try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL)"
+)
+
+SMALLEST_IDS_PREVIEW_SQL = """
+SELECT id, first_name, last_name, email FROM user_store ORDER BY id LIMIT 10
+"""
+
+FIELD_COMPLETENESS_SQL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS field, {f} AS value FROM user_store" for f in VALUE_FIELDS)
+    + """)
+SELECT field,
+       count(*) AS total,
+       count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value = '') AS empties,
+       count(*) FILTER (WHERE value = 'None') AS none_text,
+       count(*) FILTER (WHERE length(value) > 0 AND regexp_matches(value, '^[ \\t\\r\\n]|[ \\t\\r\\n]$')) AS padded,
+       count(*) - count(*) FILTER (WHERE value IS NULL) - count(*) FILTER (WHERE value = '')
+                - count(*) FILTER (WHERE value = 'None') AS filled,
+       count(DISTINCT value) AS distinct_values
+FROM cells GROUP BY field
+"""
+)
+
+MALFORMED_EMAILS_SQL = f"""
+SELECT id, email,
+       CASE WHEN email IS NULL THEN 'null' WHEN email = '' THEN 'empty' ELSE 'malformed' END AS problem
+FROM user_store
+WHERE email IS NULL OR email = ''
+   OR NOT regexp_full_match(email, '[^@{_EMAIL_WS[1:-1]}]+@[^@.{_EMAIL_WS[1:-1]}]+(\\.[^@.{_EMAIL_WS[1:-1]}]+)+')
+"""
+
+EMAIL_DOMAIN_SHARES_SQL = f"""
+WITH d AS (
+  SELECT lower(regexp_replace(regexp_extract(email, '@([^@]*)$', 1), '^{_WS}+|{_WS}+$', '', 'g')) AS domain
+  FROM user_store WHERE email LIKE '%@%')
+SELECT domain, count(*) AS users, count(*) / sum(count(*)) OVER () AS share
+FROM d WHERE domain <> '' GROUP BY domain
+"""
+
+USERNAMES_SHARED_SQL = """
+SELECT username, count(*) AS ids, list_sort(list(id)) AS id_list
+FROM user_store WHERE username IS NOT NULL AND username <> ''
+GROUP BY username HAVING count(*) >= 2
+"""
+
+EMAIL_KEYS_SHARED_SQL = f"""
+WITH k AS (SELECT id, lower(regexp_replace(email, '^{_WS}+|{_WS}+$', '', 'g')) AS email_key FROM user_store)
+SELECT email_key, count(*) AS ids, list_sort(list(id)) AS id_list
+FROM k WHERE email_key IS NOT NULL AND email_key <> ''
+GROUP BY email_key HAVING count(*) >= 2
+"""
+
+DATE_PROBLEMS_SQL = f"""
+WITH v AS (
+  SELECT id, dob, registered_date,
+         {_VALID_INSTANT.format(c="dob")} AS dob_ok,
+         {_VALID_INSTANT.format(c="registered_date")} AS reg_ok
+  FROM user_store),
+p AS (
+  SELECT id, 'dob' AS field, dob AS value,
+         CASE WHEN dob IS NULL THEN 'null' WHEN dob = '' THEN 'empty' WHEN NOT dob_ok THEN 'malformed'
+              WHEN reg_ok AND strptime(dob, '%Y-%m-%dT%H:%M:%S.%gZ') > strptime(registered_date, '%Y-%m-%dT%H:%M:%S.%gZ')
+              THEN 'after_registered' END AS problem
+  FROM v
+  UNION ALL
+  SELECT id, 'registered_date', registered_date,
+         CASE WHEN registered_date IS NULL THEN 'null' WHEN registered_date = '' THEN 'empty'
+              WHEN NOT reg_ok THEN 'malformed' END
+  FROM v)
+SELECT id, field, value, problem FROM p WHERE problem IS NOT NULL
+"""
+
+REGISTRATION_MONTHS_SQL = f"""
+SELECT CASE WHEN {_VALID_INSTANT.format(c="registered_date")} THEN substr(registered_date, 1, 7) END AS month,
+       gender, count(*) AS users
+FROM user_store GROUP BY ALL
+"""
+
+AGE_BANDS_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN coalesce({_VALID_INSTANT.format(c="dob")}, false)
+               AND coalesce({_VALID_INSTANT.format(c="registered_date")}, false)
+              THEN CAST(substr(registered_date, 1, 4) AS INT) - CAST(substr(dob, 1, 4) AS INT)
+                   - CASE WHEN substr(registered_date, 6, 18) < substr(dob, 6, 18) THEN 1 ELSE 0 END
+         END AS years,
+         CASE WHEN coalesce({_VALID_INSTANT.format(c="dob")}, false)
+               AND coalesce({_VALID_INSTANT.format(c="registered_date")}, false)
+              THEN dob > registered_date END AS later
+  FROM user_store)
+SELECT CASE WHEN later OR years IS NULL OR years < 0 THEN 'unknown'
+            WHEN years < 18 THEN 'under_18' WHEN years < 25 THEN '18_24' WHEN years < 35 THEN '25_34'
+            WHEN years < 45 THEN '35_44' WHEN years < 55 THEN '45_54' WHEN years < 65 THEN '55_64'
+            ELSE '65_plus' END AS band,
+       count(*) AS users
+FROM a GROUP BY band
+"""
+
+NAMES_NOT_CLEAN_SQL = f"""
+WITH c AS (
+  SELECT id, 'first_name' AS field, first_name AS value FROM user_store WHERE first_name IS NOT NULL
+  UNION ALL SELECT id, 'last_name', last_name FROM user_store WHERE last_name IS NOT NULL),
+n AS (SELECT *, nfc_normalize(value) AS nfc FROM c),
+t AS (SELECT *, regexp_replace(nfc, '^{_WS}+|{_WS}+$', '', 'g') AS clean FROM n)
+SELECT id, field, value, clean,
+       CASE WHEN nfc <> value AND clean <> nfc THEN 'both' WHEN nfc <> value THEN 'not_nfc' ELSE 'padded' END AS issue
+FROM t WHERE clean <> value
+"""

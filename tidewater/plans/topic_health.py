@@ -225,3 +225,54 @@ def batch_ledger_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("_open") == 0).alias("committed"),
         F.when(F.col("_open") == 0, F.col("_last")).alias("committed_at"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs above
+# return; the test suite compares the jobs with them.
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+PARTITION_LAG_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM topic_messages GROUP BY ALL),
+c AS (SELECT * FROM stream_commits WHERE committed_at IS NOT NULL),
+f AS (SELECT m.*, EXISTS (SELECT 1 FROM c WHERE c.topic = m.topic AND c."partition" = m."partition"
+                           AND m."offset" >= c.start_offset AND m."offset" < c.end_offset) AS done FROM m),
+e AS (SELECT topic, "partition", max(end_offset) AS last_committed_end FROM c GROUP BY ALL)
+SELECT f.topic, f."partition", count(*) FILTER (WHERE done) AS done, count(*) FILTER (WHERE NOT done) AS pending,
+       any_value(e.last_committed_end) AS last_committed_end, min(ts) FILTER (WHERE NOT done) AS oldest_pending_ts
+FROM f LEFT JOIN e ON e.topic = f.topic AND e."partition" = f."partition"
+GROUP BY f.topic, f."partition"
+"""
+
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM topic_messages GROUP BY ALL),
+w AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d)
+SELECT topic, "partition", "offset", ts AS "timestamp", (epoch_us(prior) - epoch_us(ts)) / 1e6 AS lateness_s
+FROM w WHERE ts < prior
+"""
+
+REPEATED_PAYLOADS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages
+           WHERE value IS NOT NULL AND octet_length(value) > 0),
+r AS (SELECT md5(value) AS payload_md5, "partition", "offset", "timestamp",
+             row_number() OVER (PARTITION BY md5(value) ORDER BY "timestamp", "partition", "offset") AS rn FROM d)
+SELECT payload_md5, count(*) AS copies,
+       any_value("partition") FILTER (WHERE rn = 1) AS first_partition,
+       any_value("offset") FILTER (WHERE rn = 1) AS first_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM r GROUP BY payload_md5 HAVING count(*) >= 2
+"""
+
+PARTITION_SPREAD_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
+SELECT topic, "partition", count(*) AS messages, sum(coalesce(octet_length(value), 0)) AS bytes,
+       count(*) / sum(count(*)) OVER () AS share, min("offset") AS min_offset, max("offset") AS max_offset
+FROM d GROUP BY topic, "partition"
+"""
