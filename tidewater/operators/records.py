@@ -124,7 +124,9 @@ def flat_fields(e: Column, null_text: str = "None") -> list[Column]:
     """The 11 value fields of an accepted record, with the producer's defaults:
     absent gender is 'unknown'; absent email, phone, postcode or address part
     is ''; a JSON null address part or postcode is ``null_text``."""
-    part = lambda path: _with_default(e, path, "", null_text)
+    def part(path: str) -> Column:
+        return _with_default(e, path, "", null_text)
+
     return [
         _text(e, "$.name.first").alias("first_name"),
         _text(e, "$.name.last").alias("last_name"),

@@ -10,7 +10,18 @@ from tidewater.session import configure, table_path
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    return fan_out(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def fan_out(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores (a few large,
+    unsplittable files) over all cores before per-row parsing.  Inputs that
+    already have enough splits, as large tables do, are left as they are, so
+    no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
