@@ -103,3 +103,19 @@ def test_stream_dedup_keeps_each_position_once(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "topic_messages")
     assert out.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count()
     assert out.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_provision_creates_once_and_keeps_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.schemas import TABLE_COLUMNS
+
+    path = str(tmp_path / "users")
+    first = provision_table(spark, path, "provision_test", "users")
+    assert first.count() == 0 and first.columns == TABLE_COLUMNS
+    spark.createDataFrame([("a",)], "id string").select(
+        "id", *[F.lit(None).cast("string").alias(c) for c in VALUE_FIELDS], F.current_timestamp().alias("ingested_at")
+    ).write.mode("append").parquet(path)
+    again = provision_table(spark, path, "provision_test", "users")
+    assert again.count() == 1
+    assert spark.table("provision_test.users").count() == 1

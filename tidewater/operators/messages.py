@@ -33,13 +33,11 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
         is_blank_value(F.col("value")).alias("blank"),
         payload_text(F.col("value")).alias("_text"),
     ).withColumn("_parsed", F.explode(F.array(parse_payload(F.col("_text")))))
-    out = [
-        *POSITION,
-        "kafka_ts",
-        *[F.col("_parsed").getField(f).alias(f) for f in FLAT_FIELDS],
-        is_corrupt(F.col("_text"), F.col("_parsed")).alias("corrupt"),
-        "blank",
-    ]
+    staged = staged.withColumn("corrupt", is_corrupt(F.col("_text"), F.col("_parsed")))
+    # A payload without a JSON object yields no fields, even if a parser kept
+    # the fields it read before the fault.
+    fields = [F.when(~F.col("corrupt"), F.col("_parsed").getField(f)).alias(f) for f in FLAT_FIELDS]
+    out = [*POSITION, "kafka_ts", *fields, "corrupt", "blank"]
     if keep_payload:
         out.append(F.col("_text").alias("payload"))
     return staged.select(*out)

@@ -41,7 +41,8 @@ def ranges_to_bins(ranges: DataFrame, bin_size: int = BIN) -> DataFrame:
 def match_ranges(messages: DataFrame, ranges: DataFrame, range_cols: list[str], bin_size: int = BIN) -> DataFrame:
     """Inner join of messages with the ranges that contain their offset
     (same topic and partition, start_offset <= offset < end_offset)."""
-    binned = ranges_to_bins(ranges.select(*PART, "start_offset", "end_offset", *range_cols), bin_size)
+    distinct_ranges = ranges.select(*PART, "start_offset", "end_offset", *range_cols).distinct()
+    binned = ranges_to_bins(distinct_ranges, bin_size)
     msgs = messages.withColumn("_bin", F.floor(F.col("offset") / F.lit(bin_size)).cast("long"))
     joined = msgs.join(binned, [*PART, "_bin"])
     return joined.where(

@@ -41,10 +41,16 @@ def export_store_partitioned(spark: SparkSession, tables_dir: str, target: str |
     return spark.read.schema(schema).parquet(target)
 
 
+# Catalog names of the keyed user table.
+USER_NAMESPACE = "user_streams"
+USER_TABLE = "created_users"
+
+
 def provision_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provision the keyed user table at the stored table's location: it exists,
-    so it is left untouched and its rows are returned."""
-    return provision_table(spark, table_path(tables_dir, "user_store"))
+    """Provision the keyed user table at the stored table's location and
+    register it in the catalog (namespace and table only if absent): the data
+    exists, so it is left untouched and its rows are returned."""
+    return provision_table(spark, table_path(tables_dir, "user_store"), USER_NAMESPACE, USER_TABLE)
 
 
 def age_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -207,7 +207,8 @@ def rate_limited_batches(spark: SparkSession, tables_dir: str, cap: int = MAX_ME
 def batch_ledger_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recorded micro-batch: messages in its ranges, storable, set aside,
     and whether (and when) it committed."""
-    commits = _commits(spark, tables_dir)
+    # Rows of one (batch, topic, partition) are copies of one range.
+    commits = _commits(spark, tables_dir).dropDuplicates(["batch_id", *PART])
     checked = checked_messages(spark, tables_dir).select(*POSITION, "valid")
     matched = match_ranges(checked, commits.select(*PART, "start_offset", "end_offset", "batch_id"), ["batch_id"])
     counts = matched.groupBy("batch_id").agg(
