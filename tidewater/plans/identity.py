@@ -53,12 +53,16 @@ def near_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     )
-    sigs = with_nfc(s.select("id", raw_sig.alias("_raw")), "_raw", "sig").select("id", "sig")
+    # Signatures and band keys feed several branches; checkpointing them (to
+    # spark.checkpoint.dir) runs each Python helper once per row.
+    sigs = with_nfc(s.select("id", raw_sig.alias("_raw")), "_raw", "sig").select("id", "sig").checkpoint()
     # One row per distinct signature; ids with equal signatures pair up at the end.
     distinct = sigs.select("sig").distinct().withColumn("grams", char_trigrams(F.col("sig"))).where(
         F.size("grams") > 0
     )
-    banded = distinct.select("sig", "grams", F.explode(minhash_bands(F.col("grams"), BANDS, ROWS)).alias("band"))
+    banded = distinct.select(
+        "sig", "grams", F.explode(minhash_bands(F.col("grams"), BANDS, ROWS)).alias("band")
+    ).checkpoint()
     a = banded.select(F.col("band"), F.col("sig").alias("sig_a"), F.col("grams").alias("grams_a"))
     b = banded.select(F.col("band"), F.col("sig").alias("sig_b"), F.col("grams").alias("grams_b"))
     candidates = (

@@ -20,10 +20,15 @@ REQUIRED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job needs; returns the session."""
+    """Apply the settings every job needs; returns the session.  The RDD
+    checkpoint folder follows ``spark.checkpoint.dir`` when only that is set."""
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     return spark
 
 
