@@ -53,19 +53,26 @@ def _is_json_null(node: Column) -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``results`` (the results array) and
-    ``page_reason`` (NULL for a usable page)."""
-    doc = F.try_parse_json(F.col("body"))
-    staged = pages.withColumn("doc", doc)
-    results_node = _node(F.col("doc"), "$.results")
-    results = F.try_variant_get(F.col("doc"), "$.results", "array<variant>")
+    ``page_reason`` (NULL for a usable page).
+
+    The parse and the array cast sit behind one-element ``explode`` barriers,
+    so a later filter on the verdict is not pushed below them and each body is
+    parsed once."""
+    staged = pages.withColumn("doc", F.explode(F.array(F.try_parse_json(F.col("body")))))
+    staged = staged.withColumn(
+        "_results", F.explode(F.array(F.try_variant_get(F.col("doc"), "$.results", "array<variant>")))
+    )
     is_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
     reason = (
         F.when(F.col("doc").isNull(), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
-        .when(results_node.isNotNull() & results.isNull(), F.lit("bad_results"))
+        .when(F.col("_results").isNotNull(), F.lit(None).cast("string"))
+        .when(_node(F.col("doc"), "$.results").isNotNull(), F.lit("bad_results"))
     )
-    return staged.withColumn("page_reason", reason).withColumn(
-        "results", F.when(F.col("page_reason").isNull(), results)
+    return (
+        staged.withColumn("page_reason", reason)
+        .withColumn("results", F.when(F.col("page_reason").isNull(), F.col("_results")))
+        .drop("_results")
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.schemas import POSITION
 from tidewater.session import configure, table_path
@@ -21,9 +20,9 @@ def fan_out(df: DataFrame) -> DataFrame:
     no shuffle is added at scale."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash of the whole row: deterministic on retry, and no sort is needed
-        # as a round-robin repartition would.
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        # Round-robin: references no column, so column pruning still reaches
+        # the scan (Spark sorts locally first, which makes retries deterministic).
+        return df.repartition(cores)
     return df
 
 
