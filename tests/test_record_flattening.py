@@ -181,3 +181,12 @@ def test_ids_stable_distinct_and_shaped(spark):
     assert flatten_records(classify_records(explode_records(parse_pages(pages), "page_id"))).where(
         ~F.col("id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     ).count() == 0
+
+
+def test_random_ids_are_uuids_and_differ_per_run(spark):
+    configure(spark)
+    body = json.dumps({"results": [_base(), _base()]})
+    pages = spark.createDataFrame([(7, 1, None, body)], "page_id long, run_id long, fetched_at timestamp, body string")
+    flat = flatten_records(classify_records(explode_records(parse_pages(pages), "page_id")), random_ids=True)
+    ids = [r["id"] for r in flat.collect()]
+    assert len(set(ids)) == 2 and all(len(i) == 36 and i[14] == "4" for i in ids)

@@ -164,14 +164,21 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", record_reason(F.col("element")))
 
 
-def flatten_records(classified: DataFrame, *keep: str, null_text: str = "None") -> DataFrame:
-    """Accepted records as flat users: kept columns, page_id, position, id and the 11 fields."""
+def flatten_records(
+    classified: DataFrame, *keep: str, null_text: str = "None", random_ids: bool = False
+) -> DataFrame:
+    """Accepted records as flat users: kept columns, page_id, position, id and the 11 fields.
+
+    Ids are stable by default (the same record position always gets the same
+    id, so a replay stores nothing twice); ``random_ids`` gives each record a
+    fresh random UUID instead, which is not replay-safe."""
     e = F.col("element")
+    rid = F.expr("uuid()") if random_ids else record_id(F.col("page_id"), F.col("position"))
     return classified.where(F.col("reason").isNull()).select(
         *keep,
         "page_id",
         "position",
-        record_id(F.col("page_id"), F.col("position")).alias("id"),
+        rid.alias("id"),
         *flat_fields(e, null_text),
     )
 
