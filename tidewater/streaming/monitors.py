@@ -2,7 +2,9 @@
 
 Dedup keeps no state store: the output table is the state.  Each micro-batch
 drops copies inside itself, then anti-joins the output rows of the same topic
-partitions and offset span, and appends what is new.  A replayed batch finds
+partitions and offset span, and appends what is new.  The output is
+partitioned by topic partition and sorted by offset within each file, so that
+lookup reads only the batch's partitions and the row groups of its span.  A replayed batch finds
 its rows already written and appends nothing, so copies are removed however
 far apart they arrive and the state does not grow with the topic.
 
@@ -49,7 +51,13 @@ def dedup_batch_writer(target: str):
                 fresh_new = fresh.join(seen, POSITION, "left_anti")
             else:
                 fresh_new = fresh
-            fresh_new.write.mode("append").parquet(target)
+            (
+                fresh_new.repartition("topic", "partition")
+                .sortWithinPartitions("offset")
+                .write.mode("append")
+                .partitionBy("topic", "partition")
+                .parquet(target)
+            )
         finally:
             fresh.unpersist()
 
@@ -114,7 +122,7 @@ def stream_dedup_landed_messages(spark: SparkSession, tables_dir: str, root: str
     """Read the topic as a stream and append each message position once."""
     root = root or work_dir(spark, "stream_dedup")
     out = _dedup_topic(spark, tables_dir, root)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out).select(*MESSAGE_COLUMNS)
 
 
 def stream_messages_per_window(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
