@@ -178,3 +178,17 @@ def test_stream_windows_sum_to_batch_counts(spark, sf0001, tmp_path):
     assert w[1] == messages.validate_uuid_keys(spark, sf0001).where("valid").count()
     r = stream_reject_monitor(spark, sf0001, str(tmp_path / "r")).agg(F.sum("rejected")).first()[0]
     assert r == messages.message_rejects(spark, sf0001).count()
+
+
+def test_bad_id_forms_cover_bad_ids(spark, sf001):
+    forms = topic_health.bad_id_forms(spark, sf001)
+    bad = messages.message_rejects(spark, sf001).where(F.col("reason") == "bad_id").count()
+    assert forms.agg(F.sum("messages")).first()[0] == bad
+    assert {r["form"] for r in forms.collect()} <= {"empty", "padded", "no_dashes", "other"}
+
+
+def test_commit_throughput(spark, tables):
+    rows = {r["batch_id"]: r for r in topic_health.commit_throughput(spark, tables).collect()}
+    assert set(rows) == {1, 3}
+    assert rows[1]["seconds_since_previous"] is None
+    assert rows[3]["seconds_since_previous"] == 3600.0 and rows[3]["messages_per_second"] == 0.0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.email import email_domain
+from tidewater.functions.text import strip_ws
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.operators.offsets import PART, assign_batches, mark_done, match_ranges, offset_gaps, prior_max
 from tidewater.schemas import MAX_MESSAGES_PER_BATCH, POSITION
@@ -277,3 +278,40 @@ SELECT topic, "partition", count(*) AS messages, sum(coalesce(octet_length(value
        count(*) / sum(count(*)) OVER () AS share, min("offset") AS min_offset, max("offset") AS max_offset
 FROM d GROUP BY topic, "partition"
 """
+
+
+def bad_id_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose id is present but not a storable UUID, by the form it
+    takes, to tell producers what to fix: empty, padded (a UUID once trimmed),
+    no dashes (32 hexadecimal digits), or other."""
+    c = checked_messages(spark, tables_dir).where(F.col("reason") == "bad_id")
+    raw = F.col("raw_id")
+    trimmed = strip_ws(raw)
+    hex36 = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+    form = (
+        F.when(raw == "", F.lit("empty"))
+        .when((trimmed != raw) & trimmed.rlike(hex36) & (F.length(trimmed) == 36), F.lit("padded"))
+        .when(raw.rlike(r"^[0-9a-fA-F]{32}$"), F.lit("no_dashes"))
+        .otherwise(F.lit("other"))
+    )
+    return c.groupBy(form.alias("form")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("kafka_ts").alias("first_ts"),
+        F.max("kafka_ts").alias("last_ts"),
+    )
+
+
+def commit_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed micro-batch: messages its ranges hold and the seconds since
+    the previous batch committed, for watching consumer throughput."""
+    ledger = batch_ledger_from_commits(spark, tables_dir).where(F.col("committed"))
+    # One row per committed batch: a window over batches, not over messages.
+    w = Window.orderBy("committed_at", "batch_id")
+    gap = F.unix_micros("committed_at") - F.unix_micros(F.lag("committed_at").over(w))
+    return ledger.select(
+        "batch_id",
+        "messages",
+        "committed_at",
+        (gap / F.lit(1_000_000.0)).alias("seconds_since_previous"),
+        (F.col("messages") / (gap / F.lit(1_000_000.0))).alias("messages_per_second"),
+    )
