@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_duckdb_statement(spark, data_root, scale, job, sql):
     import os
 
     tables = os.path.join(data_root, scale)

@@ -128,7 +128,7 @@ def reject_examples_per_reason(spark: SparkSession, tables_dir: str, per_reason:
     )
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- DuckDB statements
 # DuckDB statement stating what dedup_landed_messages returns.
 
 DISTINCT_POSITIONS_SQL = """

@@ -247,7 +247,7 @@ def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the landed tables that state what the jobs above
 # return; the test suite compares the jobs with them.
 

@@ -149,7 +149,7 @@ def name_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return name_issues(store(spark, tables_dir))
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the landed tables that state what the jobs above
 # return; the test suite compares the jobs with them.
 
