@@ -20,7 +20,7 @@ from tidewater.operators.records import (
     parse_pages,
     postcode_kind,
 )
-from tidewater.schemas import DEFAULT_TOPIC, FLAT_FIELDS, VALUE_FIELDS
+from tidewater.schemas import DEFAULT_TOPIC, FLAT_FIELDS
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, publish
