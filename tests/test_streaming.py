@@ -119,3 +119,21 @@ def test_provision_creates_once_and_keeps_rows(spark, tmp_path):
     again = provision_table(spark, path, "provision_test", "users")
     assert again.count() == 1
     assert spark.table("provision_test.users").count() == 1
+
+
+def test_catch_up_records_exact_ranges(spark, sf0001, tmp_path):
+    from tidewater.streaming.jobs import pending_messages
+
+    msgs = read_table(spark, sf0001, "topic_messages")
+    recorded = read_table(spark, sf0001, "stream_commits")
+    stored = read_table(spark, sf0001, "user_store")
+    root = str(tmp_path)
+    catch_up(spark, msgs, recorded, stored, root)
+    commits = spark.read.parquet(f"{root}/commits").collect()
+    pending = {(r["topic"], r["partition"], r["offset"]) for r in pending_messages(msgs, [recorded]).collect()}
+    covered = {}
+    for c in commits:
+        for t, p, o in pending:
+            if t == c["topic"] and p == c["partition"] and c["start_offset"] <= o < c["end_offset"]:
+                covered[(t, p, o)] = covered.get((t, p, o), 0) + 1
+    assert set(covered) == pending and set(covered.values()) == {1}
