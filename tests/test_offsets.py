@@ -59,6 +59,12 @@ def test_batches_obey_laws(positions, cap):
     for r in out:
         sizes[r[3]] = sizes.get(r[3], 0) + 1
     assert all(1 <= n <= cap for n in sizes.values())
+    assert all(n == cap for b, n in sizes.items() if b != max(sizes))  # full except the last
+    for b in sizes:  # a batch's range in a partition holds only its own messages
+        for p in {r[1] for r in out if r[3] == b}:
+            mine = [r[2] for r in out if r[3] == b and r[1] == p]
+            lo, hi = min(mine), max(mine)
+            assert all(r[3] == b for r in out if r[1] == p and lo <= r[2] <= hi)
     for p in {r[1] for r in out}:
         seq = [r[3] for r in sorted((r for r in out if r[1] == p), key=lambda r: r[2])]
         assert seq == sorted(seq)

@@ -138,15 +138,26 @@ def dense_ranks(positions: DataFrame, block: int = BLOCK) -> DataFrame:
 def assign_batches(positions: DataFrame, cap: int, block: int = BLOCK) -> DataFrame:
     """Cut distinct positions into micro-batches of at most ``cap`` messages.
 
-    Each partition is cut into consecutive chunks of ``cap`` offsets in offset
-    order; chunks are numbered 0, 1, 2, ... by (chunk index, topic, partition),
-    so within a partition the batch id grows with the offset and every batch
-    holds 1 to ``cap`` messages."""
+    Messages are ordered by (chunk, topic, partition, offset), where chunk is a
+    message's rank in its partition divided by ``cap``, and every ``cap``
+    consecutive messages of that order form one batch.  So batches are full
+    except the last, ids run 0, 1, 2, ... without gaps, a partition's offsets
+    never go back to an earlier batch, and the messages a batch takes from one
+    partition are a contiguous run of that partition (its offset range holds
+    no message of another batch).  Only one summary row per chunk is ordered
+    globally."""
     ranked = dense_ranks(positions.select(*PART, "offset"), block).withColumn(
         "_chunk", F.floor(F.col("rank") / F.lit(cap)).cast("long")
     )
-    chunks = ranked.select(*PART, "_chunk").distinct()
-    numbered = chunks.withColumn(
-        "batch_id", (F.row_number().over(Window.orderBy("_chunk", *PART)) - 1).cast("long")
+    chunks = ranked.groupBy("_chunk", *PART).agg(F.count(F.lit(1)).alias("_n"))
+    starts = chunks.withColumn(
+        "_start",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_chunk", *PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_chunk", *PART, "_start")
+    numbered = ranked.join(starts, ["_chunk", *PART]).withColumn(
+        "_global", F.col("_start") + F.col("rank") - F.col("_chunk") * F.lit(cap)
     )
-    return ranked.join(numbered, [*PART, "_chunk"]).select(*PART, "offset", "batch_id")
+    return numbered.select(*PART, "offset", F.floor(F.col("_global") / F.lit(cap)).cast("long").alias("batch_id"))
