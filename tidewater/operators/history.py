@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 # Width of a time bucket (one hour).
 BUCKET_MICROS = 3_600 * 1_000_000
 
@@ -31,7 +33,7 @@ def mark_changes(
     first) and ``_start`` (the message opens a new version: first, or some
     field differs from the previous message)."""
     order = [ts, *tie]
-    d = versions.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(bucket_micros)).cast("long"))
+    d = materialize(versions.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(bucket_micros)).cast("long")))
     vals = F.struct(*[F.col(f) for f in fields])
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     d = d.withColumn("_prev_in", F.lag(vals).over(in_bucket))
@@ -50,7 +52,7 @@ def versions_from_changes(marked: DataFrame, key: str, ts: str, tie: list[str],
     """One row per version: key, version (1, 2, ...), fields, valid_from,
     valid_to (next version's valid_from) and is_current."""
     order = [ts, *tie]
-    starts = marked.where(F.col("_start"))
+    starts = materialize(marked.where(F.col("_start")))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     starts = starts.withColumn("_local", F.row_number().over(in_bucket)).withColumn(
         "_next_in", F.lead(ts).over(in_bucket)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 # Offsets per block for block-wise ordering; a block is ordered in one task.
 BLOCK = 1 << 20
 # Offsets per bin for matching ranges; a committed range spans a few bins.
@@ -64,7 +66,7 @@ def mark_done(messages: DataFrame, commits: DataFrame, bin_size: int = BIN) -> D
 def offset_gaps(positions: DataFrame, block: int = BLOCK) -> DataFrame:
     """Missing offsets between consecutive distinct offsets of each partition:
     topic, partition, gap_start, gap_end, missing."""
-    d = with_block(positions.select(*PART, "offset").distinct(), block)
+    d = materialize(with_block(positions.select(*PART, "offset").distinct(), block))
     inner_w = Window.partitionBy(*PART, "_block").orderBy("offset")
     inner = d.withColumn("_prev", F.lag("offset").over(inner_w)).where(
         F.col("_prev").isNotNull() & (F.col("offset") - F.col("_prev") > 1)
@@ -86,7 +88,7 @@ def offset_gaps(positions: DataFrame, block: int = BLOCK) -> DataFrame:
 def prior_max(positions: DataFrame, value: str, out: str, block: int = BLOCK) -> DataFrame:
     """Add ``out``: the largest ``value`` among smaller offsets of the same
     partition (NULL for the first offset).  Rows must be distinct positions."""
-    d = with_block(positions, block)
+    d = materialize(with_block(positions, block))
     in_block = F.max(value).over(
         Window.partitionBy(*PART, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -111,7 +113,7 @@ def prior_max(positions: DataFrame, value: str, out: str, block: int = BLOCK) ->
 
 def dense_ranks(positions: DataFrame, block: int = BLOCK) -> DataFrame:
     """Add ``rank`` (0-based) of each distinct offset within its partition."""
-    d = with_block(positions, block)
+    d = materialize(with_block(positions, block))
     local = F.row_number().over(Window.partitionBy(*PART, "_block").orderBy("offset")) - 1
     counts = (
         d.groupBy(*PART, "_block")
@@ -146,8 +148,10 @@ def assign_batches(positions: DataFrame, cap: int, block: int = BLOCK) -> DataFr
     partition are a contiguous run of that partition (its offset range holds
     no message of another batch).  Only one summary row per chunk is ordered
     globally."""
-    ranked = dense_ranks(positions.select(*PART, "offset"), block).withColumn(
-        "_chunk", F.floor(F.col("rank") / F.lit(cap)).cast("long")
+    ranked = materialize(
+        dense_ranks(positions.select(*PART, "offset"), block).withColumn(
+            "_chunk", F.floor(F.col("rank") / F.lit(cap)).cast("long")
+        )
     )
     chunks = ranked.groupBy("_chunk", *PART).agg(F.count(F.lit(1)).alias("_n"))
     starts = chunks.withColumn(

@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Compute ``df`` once and read it back from the checkpoint folder.
+
+    For an intermediate result that several branches of a plan read: without
+    it each branch would recompute it from the source (Spark reuses identical
+    shuffles only in part).  It also cuts the lineage, so a lost executor does
+    not send recomputation back to the source."""
+    configure(df.sparkSession)
+    return df.checkpoint(eager=True)
