@@ -56,6 +56,7 @@ def mark_done(messages: DataFrame, commits: DataFrame, bin_size: int = BIN) -> D
     """Add ``done``: true when a committed range (non-NULL committed_at) covers
     the message's position.  Committed ranges of one partition do not overlap,
     but a semi-join keeps this exact even if they did."""
+    messages = materialize(messages)
     committed = commits.where(F.col("committed_at").isNotNull())
     covered = match_ranges(messages.select(*PART, "offset"), committed, []).dropDuplicates([*PART, "offset"])
     return messages.join(covered.withColumn("done", F.lit(True)), [*PART, "offset"], "left").withColumn(

@@ -21,7 +21,7 @@ from tidewater.operators.records import (
     postcode_kind,
 )
 from tidewater.schemas import DEFAULT_TOPIC, FLAT_FIELDS
-from tidewater.session import work_dir
+from tidewater.session import materialize, work_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, publish
 
@@ -169,9 +169,20 @@ def daily_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_df = runs(spark, tables_dir).select(
         "run_id", F.to_date("logical_date").alias("day"), (F.col("state") != "success").alias("bad")
     )
-    page_df = pages(spark, tables_dir)
-    verdicts = page_verdicts(page_df).select("page_id", "run_id", F.col("reason").isNotNull().alias("rej"))
-    recs = _record_counts_per_page(page_df).select("page_id", "accepted", "rejected")
+    # Page verdicts and record counts both come from one parse of each body.
+    parsed = materialize(
+        parse_pages(pages(spark, tables_dir)).select("page_id", "run_id", "fetched_at", "page_reason", "results")
+    )
+    verdicts = (
+        parsed.select("page_id", "run_id", F.col("page_reason").isNotNull().alias("rej")).dropDuplicates(["page_id"])
+    )
+    recs = (
+        classify_records(explode_records(parsed, "page_id"))
+        .select("page_id", "position", F.col("reason").isNull().alias("ok"))
+        .dropDuplicates(RECORD_KEY)
+        .groupBy("page_id")
+        .agg(F.count_if(F.col("ok")).alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))
+    )
     per_page = verdicts.join(recs, "page_id", "left")
     per_run = per_page.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("pages"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.records import explode_records, flat_fields, parse_pages, record_id, record_reason
 from tidewater.plans.pages import RECORD_KEY, to_messages
 from tidewater.schemas import FLAT_FIELDS, VALUE_FIELDS
-from tidewater.session import configure, work_dir
+from tidewater.session import configure, materialize, work_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, publish
 from tidewater.streaming.jobs import locations_under
@@ -23,7 +23,8 @@ from tidewater.sources.user_table import provision_table, read_table_view
 
 def stage_records(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """Write every distinct record with its verdict and flat fields; returns it read back."""
-    parsed = parse_pages(pages)
+    # Verdicts and records both come from one parse of each body.
+    parsed = materialize(parse_pages(pages).select("page_id", "run_id", "fetched_at", "page_reason", "results"))
     records = explode_records(parsed, "page_id", "run_id", "fetched_at")
     e = F.col("element")
     staged = records.select(
