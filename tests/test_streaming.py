@@ -137,3 +137,23 @@ def test_catch_up_records_exact_ranges(spark, sf0001, tmp_path):
             if t == c["topic"] and p == c["partition"] and c["start_offset"] <= o < c["end_offset"]:
                 covered[(t, p, o)] = covered.get((t, p, o), 0) + 1
     assert set(covered) == pending and set(covered.values()) == {1}
+
+
+def test_whole_topic_progress_log_is_exact(spark, sf0001, tmp_path):
+    msgs = read_table(spark, sf0001, "topic_messages")
+    root = str(tmp_path / "whole")
+    ingest_topic(spark, msgs, root)
+    commits = spark.read.parquet(f"{root}/commits")
+    positions = {(r[0], r[1], r[2]) for r in msgs.select("topic", "partition", "offset").distinct().collect()}
+    hits = {}
+    for c in commits.collect():
+        for t, p, o in positions:
+            if t == c["topic"] and p == c["partition"] and c["start_offset"] <= o < c["end_offset"]:
+                hits[(t, p, o)] = hits.get((t, p, o), 0) + 1
+    assert set(hits) == positions and set(hits.values()) == {1}
+    # A catch-up over this log finds nothing pending and writes nothing new.
+    stored = spark.createDataFrame([], read_table(spark, sf0001, "user_store").schema)
+    empty = spark.createDataFrame([], commits.schema).drop("batch_id")
+    root2 = str(tmp_path / "after")
+    catch_up(spark, msgs, commits.drop("batch_id").unionByName(empty), stored, root2)
+    assert not os.path.exists(f"{root2}/table/log")
