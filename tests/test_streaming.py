@@ -142,7 +142,7 @@ def test_catch_up_records_exact_ranges(spark, sf0001, tmp_path):
 def test_whole_topic_progress_log_is_exact(spark, sf0001, tmp_path):
     msgs = read_table(spark, sf0001, "topic_messages")
     root = str(tmp_path / "whole")
-    ingest_topic(spark, msgs, root)
+    ingest_topic(spark, msgs, root, record_progress=True)
     commits = spark.read.parquet(f"{root}/commits")
     positions = {(r[0], r[1], r[2]) for r in msgs.select("topic", "partition", "offset").distinct().collect()}
     hits = {}
