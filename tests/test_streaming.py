@@ -157,3 +157,15 @@ def test_whole_topic_progress_log_is_exact(spark, sf0001, tmp_path):
     root2 = str(tmp_path / "after")
     catch_up(spark, msgs, commits.drop("batch_id").unionByName(empty), stored, root2)
     assert not os.path.exists(f"{root2}/table/log")
+
+
+def test_consumer_ledger_adds_up(spark, sf0001, tmp_path):
+    from tidewater.streaming.jobs import consumer_batch_ledger
+
+    ledger = consumer_batch_ledger(spark, sf0001, str(tmp_path))
+    totals = ledger.agg(F.sum("rows"), F.sum("messages"), F.sum("accepted"), F.sum("rejected"), F.max("messages")).first()
+    raw = read_table(spark, sf0001, "topic_messages")
+    distinct = raw.dropDuplicates(["topic", "partition", "offset"]).count()
+    # Ready-cut landing drops copies, so the rows the stream reads are distinct.
+    assert totals[0] == totals[1] == distinct == totals[2] + totals[3]
+    assert totals[4] <= 10_000
