@@ -169,3 +169,37 @@ def test_consumer_ledger_adds_up(spark, sf0001, tmp_path):
     # Ready-cut landing drops copies, so the rows the stream reads are distinct.
     assert totals[0] == totals[1] == distinct == totals[2] + totals[3]
     assert totals[4] <= 10_000
+
+
+def test_compaction_keeps_the_view(spark, sf0001, tmp_path):
+    from tidewater.sources.user_table import compact_table
+
+    msgs = read_table(spark, sf0001, "topic_messages")
+    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=300)
+    land_messages(msgs, topic.folder, topic.rows_per_file)
+    loc = locations_under(str(tmp_path / "c"))
+    loc.commit_log = None
+    provision_table(spark, f"{loc.table}/base")
+    q = start_consumer(spark, topic, loc, {"availableNow": True})
+    q.awaitTermination()
+    before = _table_rows(read_table_view(spark, loc.table))
+    through = compact_table(spark, loc.table)
+    assert through is not None
+    assert _table_rows(read_table_view(spark, loc.table)) == before
+    # Later batches (here: the same messages again) still apply in message order.
+    land_messages(msgs, topic.folder, topic.rows_per_file)
+    start_consumer(spark, topic, loc, {"availableNow": True}).awaitTermination()
+    assert _table_rows(read_table_view(spark, loc.table)) == before
+    assert compact_table(spark, loc.table) > through
+    assert _table_rows(read_table_view(spark, loc.table)) == before
+
+
+def test_periodic_compaction_in_stream(spark, sf0001, tmp_path):
+    msgs = read_table(spark, sf0001, "topic_messages")
+    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=200)
+    land_messages(msgs, topic.folder, topic.rows_per_file)
+    loc = locations_under(str(tmp_path / "c"))
+    provision_table(spark, f"{loc.table}/base")
+    start_consumer(spark, topic, loc, {"availableNow": True}, compact_every=2).awaitTermination()
+    assert os.path.exists(f"{loc.table}/manifest")
+    assert _table_rows(read_table_view(spark, loc.table)) == _table_rows(latest_user_per_id(spark, sf0001))
