@@ -203,3 +203,23 @@ def test_periodic_compaction_in_stream(spark, sf0001, tmp_path):
     start_consumer(spark, topic, loc, {"availableNow": True}, compact_every=2).awaitTermination()
     assert os.path.exists(f"{loc.table}/manifest")
     assert _table_rows(read_table_view(spark, loc.table)) == _table_rows(latest_user_per_id(spark, sf0001))
+
+
+def test_page_producer_restart_repeats_nothing(spark, sf0001, tmp_path):
+    from tidewater.streaming.producer import stream_pages_to_topic
+
+    root = str(tmp_path / "producer")
+    first = sorted(map(tuple, stream_pages_to_topic(spark, sf0001, root).collect()))
+    topic_rows = spark.read.parquet(f"{root}/topic").count()
+    again = sorted(map(tuple, stream_pages_to_topic(spark, sf0001, root).collect()))
+    assert again == first and spark.read.parquet(f"{root}/topic").count() == topic_rows
+    assert len({(r[0], r[1]) for r in first}) == len(first)
+
+
+def test_window_counts_survive_restart(spark, sf0001, tmp_path):
+    from tidewater.streaming.monitors import stream_messages_per_window
+
+    root = str(tmp_path / "windows")
+    first = sorted(map(tuple, stream_messages_per_window(spark, sf0001, root).collect()))
+    again = sorted(map(tuple, stream_messages_per_window(spark, sf0001, root).collect()))
+    assert again == first
