@@ -14,4 +14,12 @@ Layout:
 * ``streaming``  checkpointed micro-batch consumers and producers
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers run on executors (NFC, MinHash) are shipped by value,
+# so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

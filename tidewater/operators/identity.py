@@ -15,8 +15,6 @@ is one candidate, expanded to its id pairs only in the output.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -69,7 +67,6 @@ def char_trigrams(sig: Column) -> Column:
 _PRIME = (1 << 61) - 1
 
 
-@lru_cache(maxsize=8)
 def _coefficients(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Fixed random (a, b) pairs of the ``n`` hash functions a*x + b mod p."""
     rng = np.random.default_rng(20240101)
@@ -79,9 +76,8 @@ def _coefficients(n: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _band_keys(hashes: np.ndarray, bands: int, rows: int) -> list[int]:
+def _band_keys(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, bands: int, rows: int) -> list[int]:
     """MinHash band keys of one set of 64-bit gram hashes (vectorised)."""
-    a, b = _coefficients(bands * rows)
     x = (hashes.astype(np.uint64) % np.uint64(_PRIME))[None, :]
     mins = ((a[:, None] * x + b[:, None]) % np.uint64(_PRIME)).min(axis=1)
     return [
@@ -92,11 +88,13 @@ def _band_keys(hashes: np.ndarray, bands: int, rows: int) -> list[int]:
 
 def minhash_bands(grams: Column, bands: int, rows: int) -> Column:
     """``bands`` band keys, each a hash of ``rows`` MinHash values of ``grams``.
-    Grams are hashed in the JVM; the MinHash itself is a vectorised pandas UDF."""
+    Grams are hashed in the JVM; the MinHash itself is a vectorised pandas UDF
+    whose coefficients are fixed on the driver and shipped with it."""
+    a, b = _coefficients(bands * rows)
 
     @pandas_udf(T.ArrayType(T.LongType()))
     def keys(col: pd.Series) -> pd.Series:
-        return col.map(lambda h: _band_keys(np.asarray(h, dtype=np.int64).view(np.uint64), bands, rows))
+        return col.map(lambda h: _band_keys(np.asarray(h, dtype=np.int64).view(np.uint64), a, b, bands, rows))
 
     return keys(F.transform(grams, lambda g: F.xxhash64(g)))
 
