@@ -25,10 +25,14 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
-    if not spark.sparkContext.getCheckpointDir():
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the server's spark.checkpoint.dir applies
+        return spark
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            context.setCheckpointDir(root)
     return spark
 
 
@@ -36,7 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

@@ -18,8 +18,12 @@ def fan_out(df: DataFrame) -> DataFrame:
     unsplittable files) over all cores before per-row parsing.  Inputs that
     already have enough splits, as large tables do, are left as they are, so
     no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) plan splits themselves
+        return df
+    if splits < cores:
         # Round-robin: references no column, so column pruning still reaches
         # the scan (Spark sorts locally first, which makes retries deterministic).
         return df.repartition(cores)
