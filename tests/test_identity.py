@@ -95,3 +95,14 @@ def test_near_duplicates_recall_and_precision(spark, tmp_path):
     strong = [p for p, j in want.items() if j >= 0.8]
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
     assert all(abs(got[p] - want[p]) < 1e-9 and want[p] >= 0.7 for p in got)
+
+
+def test_long_chain_settles(spark):
+    n = 300
+    ids = [f"n{i:04d}" for i in range(n)]
+    # A chain of 300 linked ids: plain label propagation would need about 300 rounds.
+    edges = [(ids[i], f"link{i}") for i in range(n - 1)] + [(ids[i + 1], f"link{i}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "id string, attr string")
+    nodes = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r["id"]: r["label"] for r in connected_components(e, nodes, max_rounds=40).collect()}
+    assert set(got.values()) == {ids[0]}

@@ -29,8 +29,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int | N
     """Component label (smallest member id) of every node.
 
     ``edges`` holds (id, attr) pairs, ``nodes`` the ids (each once).  Returns
-    (id, label).  Runs until no label changes; ``max_rounds`` only guards
-    against a bug, it is never reached on a finite graph."""
+    (id, label).  Each round takes the smallest label over shared attributes,
+    then jumps each label to its own label (label of the label), which halves
+    chains of links, so long chains settle in few rounds.  Runs until no label
+    changes; ``max_rounds`` only guards against a bug."""
     edges = edges.select("id", "attr").distinct()
     labels = nodes.select("id", F.col("id").alias("label"))
     rounds = 0
@@ -38,14 +40,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int | N
         rounds += 1
         attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
         proposed = edges.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
-        new = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("_chg")
+        stepped = labels.join(proposed, "id", "left").select(
+            "id", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("_old")
         )
+        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
+        new = stepped.join(hop, "label", "left").select(
+            "id",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            "_old",
+        )
+        new = new.withColumn("_chg", F.col("label") < F.col("_old")).drop("_old")
         if rounds % CHECKPOINT_EVERY == 0:
             new = new.checkpoint()
         else:
             new = new.persist()
-        changed = new.where(F.coalesce(F.col("_chg"), F.lit(False))).limit(1).count()
+        changed = new.where(F.col("_chg")).limit(1).count()
         labels.unpersist()
         labels = new.select("id", "label")
         if changed == 0 or (max_rounds and rounds >= max_rounds):
