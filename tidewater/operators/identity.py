@@ -4,7 +4,8 @@ Connected components: ids and the attribute values they hold (email key,
 username, phone digits) form a bipartite graph, so a value shared by many ids
 adds one edge per id, never one per pair.  Labels are propagated as minimum
 ids: each value takes the smallest label of its ids, each id the smallest label
-of its values, until nothing changes.  Every round is two grouped aggregations
+of its values, and then the label of its label (pointer jumping, which halves
+chains), until nothing changes.  Every round is two grouped aggregations
 (combined map-side), and lineage is cut with ``checkpoint()`` every few rounds.
 
 Near duplicates: MinHash signatures of character 3-gram sets, banded (LSH);
