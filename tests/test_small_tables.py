@@ -192,3 +192,20 @@ def test_commit_throughput(spark, tables):
     assert set(rows) == {1, 3}
     assert rows[1]["seconds_since_previous"] is None
     assert rows[3]["seconds_since_previous"] == 3600.0 and rows[3]["messages_per_second"] == 0.0
+
+
+def test_reprocess_only_the_range(spark, tables, tmp_path):
+    start, end = "2024-01-01 00:00:15", "2024-01-01 00:00:45"
+    first = by_id(upserts.reprocess_time_range(spark, tables, start, end, str(tmp_path / "r1")))
+    # In range: A (20 s, null email), B (20 s, phone 1), the corrupt payload
+    # (30 s) and the empty value (40 s); out of range: A at 10 s, B at 5 s,
+    # the bad id at 50 s and C at 60 s.
+    assert first[A]["email"] is None
+    assert first[B]["phone"] == "1"
+    assert first[C]["phone"] == "stored" and first[C]["ingested_at"] == T + dt.timedelta(seconds=60)
+    again = by_id(upserts.reprocess_time_range(spark, tables, start, end, str(tmp_path / "r2")))
+    assert {k: tuple(v[f] for f in VALUE_FIELDS) for k, v in again.items()} == {
+        k: tuple(v[f] for f in VALUE_FIELDS) for k, v in first.items()
+    }
+    rejects = spark.read.parquet(str(tmp_path / "r1_rejects"))
+    assert sorted(r["reason"] for r in rejects.collect()) == ["corrupt", "null_value"]
