@@ -42,3 +42,25 @@ def test_export_rerun_replaces(spark, sf0001, tmp_path):
     again = store.export_store_partitioned(spark, sf0001, target)
     assert again.count() == first == spark.read.parquet(f"{sf0001}/user_store.parquet").count()
     assert again.where(F.col("ingest_date") != F.to_date("ingested_at")).count() == 0
+
+
+def test_export_has_a_folder_per_day(spark, sf0001, tmp_path):
+    import os
+
+    target = str(tmp_path / "by_day")
+    out = store.export_store_partitioned(spark, sf0001, target)
+    days = {d for d in os.listdir(target) if d.startswith("ingest_date=")}
+    assert len(days) == out.select("ingest_date").distinct().count()
+
+
+def test_snapshot_is_a_new_version_each_run(spark, sf0001, tmp_path):
+    import os
+    import time
+
+    from tidewater.plans import upserts
+
+    base = str(tmp_path / "snapshots")
+    first = upserts.compact_user_log_snapshot(spark, sf0001, base).count()
+    time.sleep(0.01)
+    second = upserts.compact_user_log_snapshot(spark, sf0001, base).count()
+    assert first == second and len([d for d in os.listdir(base) if d.startswith("version=")]) == 2
