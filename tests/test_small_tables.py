@@ -209,3 +209,26 @@ def test_reprocess_only_the_range(spark, tables, tmp_path):
     }
     rejects = spark.read.parquet(str(tmp_path / "r1_rejects"))
     assert sorted(r["reason"] for r in rejects.collect()) == ["corrupt", "null_value"]
+
+
+def test_forecast_and_anomalies(spark, tmp_path):
+    from tidewater.plans import traffic
+
+    rows, off = [], 0
+    # Made-up traffic on one partition: 10 messages on day 1, none on day 2,
+    # 20 on day 3; on day 3 twelve of them arrive in one minute (a burst).
+    for day, n in ((1, 10), (3, 8)):
+        for i in range(n):
+            rows.append((None, payload(A), "users_created", 0, off, dt.datetime(2024, 1, day, 1 + i, 0)))
+            off += 1
+    for i in range(12):
+        rows.append((None, payload(A), "users_created", 0, off, dt.datetime(2024, 1, 3, 12, 30, i)))
+        off += 1
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    f = traffic.message_volume_forecast(spark, str(tmp_path)).first()
+    w = [0.7**2, 0.7, 1.0]
+    want = (w[0] * 10 + w[1] * 0 + w[2] * 20) / sum(w)
+    assert abs(f["forecast_messages"] - want) < 1e-9 and f["history_days"] == 3
+    assert f["forecast_day"] == dt.date(2024, 1, 4) and f["low"] <= want <= f["high"]
+    flagged = traffic.message_rate_anomalies(spark, str(tmp_path)).collect()
+    assert [(r["window_start"], r["anomaly"]) for r in flagged] == [(dt.datetime(2024, 1, 3, 12, 30), "high_volume")]
