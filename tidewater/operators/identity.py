@@ -6,7 +6,7 @@ adds one edge per id, never one per pair.  Labels are propagated as minimum
 ids: each value takes the smallest label of its ids, each id the smallest label
 of its values, and then the label of its label (pointer jumping, which halves
 chains), until nothing changes.  Every round is two grouped aggregations
-(combined map-side), and lineage is cut with ``checkpoint()`` every few rounds.
+(combined map-side) that end in a checkpoint.
 
 Near duplicates: MinHash signatures of character 3-gram sets, banded (LSH);
 ids sharing a band bucket become candidates and are verified with the exact
@@ -23,42 +23,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-CHECKPOINT_EVERY = 3
+from tidewater.session import materialize
 
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest member id) of every node.
 
     ``edges`` holds (id, attr) pairs, ``nodes`` the ids (each once).  Returns
     (id, label).  Each round takes the smallest label over shared attributes,
     then jumps each label to its own label (label of the label), which halves
-    chains of links, so long chains settle in few rounds.  Runs until no label
-    changes; ``max_rounds`` only guards against a bug."""
-    edges = edges.select("id", "attr").distinct()
+    chains of links, so long chains settle in few rounds.  Edges are computed
+    once, and every round ends in a checkpoint, so nothing stays cached and a
+    lost executor costs one round at most."""
+    edges = materialize(edges.select("id", "attr").distinct())
     labels = nodes.select("id", F.col("id").alias("label"))
-    rounds = 0
     while True:
-        rounds += 1
         attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
         proposed = edges.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
         stepped = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
-        new = stepped.join(hop, "label", "left").select(
-            "id",
-            F.least("label", F.coalesce("_hop", "label")).alias("label"),
-            "_old",
+            "id", F.least("label", "plabel").alias("label"), F.col("label").alias("_old")
         )
-        new = new.withColumn("_chg", F.col("label") < F.col("_old")).drop("_old")
-        if rounds % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels.unpersist()
+        # Few labels remain after the first rounds; one row for each keeps the
+        # jump a lookup, however many nodes carry a label.
+        used = stepped.select("label").distinct()
+        hop = used.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_hop")), "label")
+        new = stepped.join(hop, "label", "left").select("id", F.least("label", "_hop").alias("label"), "_old")
+        new = materialize(new)
         labels = new.select("id", "label")
-        if changed == 0 or (max_rounds and rounds >= max_rounds):
+        if new.where(F.col("label") < F.col("_old")).isEmpty():
             return labels
 
 
