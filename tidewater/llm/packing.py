@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tidewater.llm.texts import map_texts, tokenizer_file
-from tidewater.llm.token_counts import CACHE_PIECE_LENGTH, CACHE_PIECES, SPLIT_PATTERN
+from tidewater.llm.token_counts import CACHE_PIECE_LENGTH, CACHE_PIECES, byte_symbols, piece_splitter
 from tidewater.session import table_path
 
 # Sequence numbers of one task; the task's partition number stands above them.
@@ -59,40 +59,38 @@ class OpenBins:
         return number, self.capacity - space
 
 
-class TokenIds:
-    """Token ids of texts as little-endian 32-bit integers.
+class PieceIds(dict):
+    """Token ids of each piece as little-endian 32-bit integers, looked up when first asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenize, self.symbols = tokenizer.model.tokenize, byte_symbols()
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.tokenize("".join([self.symbols[b] for b in piece.encode()]))
+        ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        if len(piece) <= CACHE_PIECE_LENGTH:
+            if len(self) >= CACHE_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
 
-    Pieces of the split pattern are encoded once by the tokenizer and then
-    looked up, since most of a text is words seen before."""
+
+class TokenIds:
+    """Token ids of a text, as :class:`PieceIds` gives them; special strings inside it are their own token."""
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [
-            [p for i, part in enumerate(self.special.split(t)) for p in ([part] if i % 2 else self.pieces(part))]
-            if self.special and self.special.search(t)
-            else self.pieces(t)
-            for t in texts
-        ]
-        if len(self.known) >= CACHE_PIECES:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        rare = {}
-        for piece, ids in zip(new, self._encode(new)):
-            (self.known if len(piece) <= CACHE_PIECE_LENGTH else rare)[piece] = ids
-        known = {**self.known, **rare} if rare else self.known
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ids, self.pieces = PieceIds(tokenizer), piece_splitter()
+        self.special = {t.content: i.to_bytes(4, "little") for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
+
+    def __call__(self, text: str) -> bytes:
+        parts = self.split(text) if self.split else [text]
+        return b"".join(
+            self.special[part] if i % 2 else b"".join(map(self.ids.__getitem__, self.pieces(part))) for i, part in enumerate(parts)
+        )
 
 
 def pack_documents(
@@ -123,8 +121,7 @@ def pack_documents(
 
         def pack(part, texts):
             cut = []
-            for row, ids in enumerate(encode([t.decode() for t in texts])):
-                ids += end
+            for row, ids in enumerate(encode(t.decode()) + end for t in texts):
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 cut += [(row, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
+from collections.abc import Callable
 
 import regex
 from pyspark.sql import DataFrame
@@ -21,6 +23,10 @@ from tidewater.session import table_path
 
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for ASCII texts, where the standard library's faster engine will do.
+ASCII_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 # Pieces remembered by one task with their counts; only pieces up to this length are.
 CACHE_PIECES = 500_000
 CACHE_PIECE_LENGTH = 40
@@ -34,6 +40,12 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def piece_splitter() -> Callable[[str], list[str]]:
+    """Function that cuts a text into the pieces that are merged on their own."""
+    any_text, ascii_text = regex.compile(SPLIT_PATTERN).findall, re.compile(ASCII_SPLIT_PATTERN).findall
+    return lambda text: ascii_text(text) if text.isascii() else any_text(text)
+
+
 def merge_ranks(tokenizer: dict) -> dict[tuple[str, str], int]:
     """Rank of each merge rule of a tokenizer file's BPE model."""
     rules = tokenizer["model"]["merges"]
@@ -84,7 +96,7 @@ class TokenCounter:
 
     def __init__(self, tokenizer: dict) -> None:
         self.counts = PieceCounts(merge_ranks(tokenizer))
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.pieces = piece_splitter()
         special = [regex.escape(t["content"]) for t in tokenizer.get("added_tokens", [])]
         self.special = regex.compile("|".join(special)) if special else None
 
