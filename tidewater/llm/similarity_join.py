@@ -23,7 +23,7 @@ from pyspark.sql import window as W
 from tidewater.llm.texts import map_texts
 from tidewater.llm.words import NOT_SPACE, TextWords, WordHasher, join_windows, mix
 from tidewater.operators.identity import connected_components
-from tidewater.session import materialize, table_path
+from tidewater.session import materialize, table_path, work_dir
 
 SHINGLE_WORDS = 5
 # Sets below this size use single shingles as keys (as many of the smallest
@@ -34,6 +34,9 @@ SMALL_SET = 64
 MISS_CHANCE = 1e-9
 # Members of a bucket compared in one go; larger buckets are compared block by block.
 BLOCK_MEMBERS = 1024
+# The first round, which only has to join up most of each large group, looks at
+# one key in this many; the second looks at all.
+FIRST_ROUND_KEYS = 4
 
 
 def shingle_sets(words: TextWords) -> list[np.ndarray]:
@@ -175,7 +178,11 @@ def candidate_pairs(members: DataFrame, all_pairs: bool) -> DataFrame:
 
 def verified_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have 80 % or more of their union in common."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written as a table, the ids have a known size: if that is small, Spark
+    # sends them to the texts instead of shuffling all texts.
+    folder = work_dir(docs.sparkSession, "similar_ids")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(folder)
+    ids = docs.sparkSession.read.parquet(folder)
 
     def make():
         hasher = WordHasher(NOT_SPACE, fold=True)
@@ -206,15 +213,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     not read.
 
     Equal sets are one representative from the start.  Candidates are verified
-    in two rounds: first each set with the smallest id it may be similar to,
-    which joins up large groups with one link per member, then all candidates
-    that are still in different components."""
+    in two rounds: first, over some of the keys, each set with the smallest id
+    it may be similar to, which joins up large groups with few links per member;
+    then, over all keys, every candidate pair still in different components."""
     sets = materialize(shingle_table(docs))
     filled = sets.where("doc_id is not null and n_shingles > 0")
     classes = materialize(filled.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first_id")))
     firsts = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = materialize(bucket_members(firsts))
-    links = materialize(verified_links(materialize(candidate_pairs(members.withColumn("label", F.col("doc_id")), False)), docs))
+    some = members.where(F.pmod("key", F.lit(FIRST_ROUND_KEYS)) == 0).withColumn("label", F.col("doc_id"))
+    links = materialize(verified_links(materialize(candidate_pairs(some, False)), docs))
     labels = _components(links).withColumnRenamed("id", "doc_id")
     labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     links = links.union(verified_links(materialize(candidate_pairs(labelled, True)), docs))
