@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.decontamination import without_benchmark_passages
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.personal_data import mask_personal_data
-from tidewater.llm.quality import fit_quality, keep_good_texts
+from tidewater.llm.quality import TRAINING_TEXTS, fit_quality, keep_good_texts, sampled_labels
 from tidewater.llm.similarity_join import one_of_each_group
 from tidewater.llm.texts import tokenizer_file
 from tidewater.session import table_path, work_dir
@@ -21,9 +21,8 @@ from tidewater.session import table_path, work_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones finds poor."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("_quality"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return keep_good_texts(docs, fit_quality(labelled, label="_quality"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    return keep_good_texts(docs, fit_quality(sampled_labels(docs, labels, "quality", TRAINING_TEXTS)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

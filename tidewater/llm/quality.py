@@ -132,7 +132,7 @@ def train(chunks: list[bytes], labels: np.ndarray, epochs: int = 8, seed: int =
     return ByteNetwork(**{**net, "out_bias": float(net["out_bias"][0]) + prior})
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> ByteNetwork:
+def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label") -> ByteNetwork:
     """Train on at most TRAINING_TEXTS rows of ``labelled``, picked by a hash of their text.
 
     Rows without label or text are left out.  Tasks cut the chunks, so only a
@@ -177,16 +177,25 @@ def fold_of(doc_id, folds: int):
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def training_documents(spark, tables_dir: str, folds: int, held_out: int) -> DataFrame:
-    """Labelled documents outside the held-out fold."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(fold_of(F.col("doc_id"), folds) != held_out)
-    return docs.join(labels, "doc_id")
+def sampled_labels(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """Texts and labels of at most ``most`` labelled documents, picked by a hash of their id.
+
+    The sample is drawn from the labels alone and then sent to the documents, so
+    no texts are shuffled; ``most`` bounds what is sent."""
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
+
+
+def training_documents(spark, tables_dir: str, label: str, folds: int, held_out: int, most: int) -> DataFrame:
+    """A sample of labelled documents outside the held-out fold."""
+    docs, labels = (spark.read.parquet(table_path(tables_dir, t)) for t in ("documents", "labels"))
+    return sampled_labels(docs, labels.where(fold_of(F.col("doc_id"), folds) != held_out), label, most)
 
 
 def document_quality_scores(spark, tables_dir: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out of training for measuring accuracy."""
-    network = fit_quality(training_documents(spark, tables_dir, folds=3, held_out=1))
+    network = fit_quality(training_documents(spark, tables_dir, "quality", 3, 1, TRAINING_TEXTS))
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return score_quality(docs, network).select(
         "doc_id",

@@ -103,7 +103,7 @@ def train(texts: list[np.ndarray], labels: list[int], epochs: int = 6, rate: flo
     return FactorizationMachine(bias, w, v)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> FactorizationMachine:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label") -> FactorizationMachine:
     """Train on at most TRAINING_TEXTS rows of ``labelled``, picked by a hash of their text.
 
     Rows without label or text are left out.  Tasks hash the terms, so no texts
@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "
 
 def document_toxicity_scores(spark, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the ids is held out of training for measuring accuracy."""
-    machine = fit_toxicity(training_documents(spark, tables_dir, folds=4, held_out=2))
+    machine = fit_toxicity(training_documents(spark, tables_dir, "toxic", 4, 2, TRAINING_TEXTS))
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return score_toxicity(docs, machine).select(
         "doc_id",
