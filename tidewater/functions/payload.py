@@ -55,3 +55,14 @@ def encode_payload(*fields: str) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}).cast(
         "binary"
     )
+
+
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as a Variant, or null unless it is one JSON value and nothing else.
+
+    Spark's parser stops after the first value.  Inside an array, before a
+    closing mark, anything that follows the value breaks the array or its length."""
+    mark = "end of text"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.ids import stable_uuid
+from tidewater.functions.payload import parse_whole_json
 
 # Page reject reasons: not JSON, JSON but not an object, results null or not an array.
 PAGE_REASONS = ["not_json", "not_object", "bad_results"]
@@ -58,7 +59,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The parse and the array cast sit behind one-element ``explode`` barriers,
     so a later filter on the verdict is not pushed below them and each body is
     parsed once."""
-    staged = pages.withColumn("doc", F.explode(F.array(F.try_parse_json(F.col("body")))))
+    staged = pages.withColumn("doc", F.explode(F.array(parse_whole_json(F.col("body")))))
     staged = staged.withColumn(
         "_results", F.explode(F.array(F.try_variant_get(F.col("doc"), "$.results", "array<variant>")))
     )

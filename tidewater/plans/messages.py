@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.payload import parse_whole_json
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.operators.upsert import latest_per_key
 from tidewater.schemas import FLAT_FIELDS, VALUE_FIELDS
@@ -59,13 +60,10 @@ def message_rejects_with_reason(
     """Write the rejected messages to their own folder (partitioned by reason)
     and return them as read back."""
     target = rejects_dir or work_dir(spark, "message_rejects")
-    (
-        message_rejects(spark, tables_dir)
-        .write.mode("overwrite")
-        .partitionBy("reason")
-        .parquet(target)
-    )
-    return spark.read.parquet(target).select(
+    rejects = message_rejects(spark, tables_dir)
+    rejects.write.mode("overwrite").partitionBy("reason").parquet(target)
+    # With the schema given, a topic without rejects reads back as no rows.
+    return spark.read.schema(rejects.schema).parquet(target).select(
         "partition", "offset", "kafka_ts", "reason", "payload"
     )
 
@@ -103,7 +101,7 @@ def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     carry each, and since when.  Only payloads that are one strict JSON object
     count; names compare case-sensitively."""
     text = F.col("value").cast("string")
-    strict_object = text.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(text).isNotNull()
+    strict_object = text.rlike(r"^[ \t\r\n]*\{") & parse_whole_json(text).isNotNull()
     keyed = messages(spark, tables_dir).where(strict_object).select(
         "topic", "partition", "offset", "timestamp", F.array_distinct(F.json_object_keys(text)).alias("_keys")
     )

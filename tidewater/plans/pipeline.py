@@ -89,6 +89,7 @@ def ingest_pages_end_to_end(spark: SparkSession, tables_dir: str, root: str | No
     root = root or work_dir(spark, "end_to_end")
     publish_pages(spark, read_table(spark, tables_dir, "api_pages"), read_table(spark, tables_dir, "fetch_runs"), root)
     loc = locations_under(f"{root}/consumer")
+    loc.commit_log = None  # the topic is not cut by offset here, so ranges of its batches would overlap
     provision_table(spark, f"{loc.table}/base")
     start_consumer(spark, TopicSource(folder=f"{root}/topic"), loc, {"availableNow": True}).awaitTermination()
     return read_table_view(spark, loc.table)
