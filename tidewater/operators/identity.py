@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tidewater.session import materialize
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Component label (smallest member id) of every node.
 
     ``edges`` holds (id, attr) pairs, ``nodes`` the ids (each once).  Returns
@@ -33,10 +33,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     then jumps each label to its own label (label of the label), which halves
     chains of links, so long chains settle in few rounds.  Edges are computed
     once, and every round ends in a checkpoint, so nothing stays cached and a
-    lost executor costs one round at most."""
+    lost executor costs one round at most.  Runs until no label changes;
+    ``max_rounds`` only guards against a bug."""
     edges = materialize(edges.select("id", "attr").distinct())
     labels = nodes.select("id", F.col("id").alias("label"))
+    rounds = 0
     while True:
+        rounds += 1
         attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
         proposed = edges.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
         stepped = labels.join(proposed, "id", "left").select(
@@ -49,7 +52,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         new = stepped.join(hop, "label", "left").select("id", F.least("label", "_hop").alias("label"), "_old")
         new = materialize(new)
         labels = new.select("id", "label")
-        if new.where(F.col("label") < F.col("_old")).isEmpty():
+        if new.where(F.col("label") < F.col("_old")).isEmpty() or rounds == max_rounds:
             return labels
 
 
