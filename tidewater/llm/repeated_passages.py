@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tidewater.llm.texts import map_texts
 from tidewater.llm.words import NOT_SPACE, WordHasher
-from tidewater.session import materialize, table_path
+from tidewater.session import table_path
 
 WINDOW_WORDS = 20
 
@@ -77,7 +77,7 @@ def _repeated_starts(docs: DataFrame, runs: DataFrame, size: int) -> DataFrame:
 
         return extend
 
-    texts = docs.select("doc_id", "text").join(runs, "doc_id")
+    texts = docs.join(runs, "doc_id")
     windows = map_texts(texts, make, "hash bigint, start int", read=("runs",))
     earlier = F.rank().over(Window.partitionBy("hash").orderBy("doc_id", "start"))
     return windows.withColumn("rank", earlier).where("rank > 1").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
@@ -92,9 +92,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     fewer words, null and empty ones lose nothing, and neither do rows without
     an id; repeated rows of one id are the same document; other columns are not
     read.  Windows compare by 64-bit hashes."""
-    named = docs.where("doc_id is not null")
-    runs = _repeated_runs(named, size)
-    starts = materialize(_repeated_starts(named, runs, size))
+    # Both joins read the same texts dealt by the same key, so Spark shuffles them once.
+    named = docs.select("doc_id", "text").where("doc_id is not null")
+    starts = _repeated_starts(named, _repeated_runs(named, size), size)
 
     def make():
         def cut(part, texts):
@@ -114,7 +114,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
 
         return cut
 
-    joined = docs.select("doc_id", "text").join(starts, "doc_id", "left")
+    unnamed = docs.select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts")).where("doc_id is null")
+    joined = named.join(starts, "doc_id", "left").select("doc_id", "text", "starts").union(unnamed)
     return map_texts(joined, make, "n_words bigint, n_removed bigint, kept string", read=("starts",))
 
 
