@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.payload import parse_whole_json
-from tidewater.operators.messages import classify_messages, decode_messages
+from tidewater.operators.messages import classify_messages, decode_messages, valid_versions
 from tidewater.operators.upsert import latest_per_key
-from tidewater.schemas import FLAT_FIELDS, VALUE_FIELDS
+from tidewater.schemas import FLAT_FIELDS, POSITION, VALUE_FIELDS
 from tidewater.session import work_dir
 from tidewater.sources.tables import distinct_positions, read_table
 
@@ -76,16 +76,21 @@ def valid_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every valid key.  Copies of a message are equal, so
+    the latest is taken without removing them first."""
+    order = ["kafka_ts", "partition", "offset"]
+    return latest_per_key(valid_versions(messages(spark, tables_dir)), "id", order, VALUE_FIELDS + order)
+
+
 def latest_user_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every valid key and how many versions it has."""
-    versions = valid_message_versions(spark, tables_dir)
-    return latest_per_key(
-        versions,
-        "id",
-        ["kafka_ts", "partition", "offset"],
-        VALUE_FIELDS + ["kafka_ts", "partition", "offset"],
-        count_as="versions",
-    )
+    """The current version of every valid key and how many versions it has.
+
+    Versions are counted on ids and positions alone, so that whole profiles are
+    shuffled once, after each task has kept the latest of every id."""
+    positions = distinct_positions(valid_versions(messages(spark, tables_dir)).select("id", *POSITION))
+    counts = positions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
+    return latest_users(spark, tables_dir).join(counts, "id")
 
 
 def dedup_landed_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tidewater.functions.dates import date_problem, parse_instant, whole_years
 from tidewater.functions.email import email_domain, email_key, email_problem
 from tidewater.operators.profiles import age_band, completeness, dob_after_registered, name_issues
 from tidewater.schemas import TABLE_COLUMNS, TABLE_SCHEMA, VALUE_FIELDS
-from tidewater.session import table_path, work_dir
+from tidewater.session import counts_and_total, table_path, work_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.user_table import provision_table
 
@@ -91,9 +91,8 @@ def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     domains = store(spark, tables_dir).select(email_domain(F.col("email")).alias("domain")).where(
         F.col("domain").isNotNull()
     )
-    counts = domains.groupBy("domain").agg(F.count(F.lit(1)).alias("users"))
-    total = counts.agg(F.sum("users")).first()[0] or 0
-    return counts.withColumn("share", F.col("users") / F.lit(float(total) if total else None))
+    counts, total = counts_and_total(domains.groupBy("domain").agg(F.count(F.lit(1)).alias("users")), "users")
+    return counts.withColumn("share", F.col("users") / F.lit(total))
 
 
 def date_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tidewater.functions.text import strip_ws
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.operators.offsets import PART, assign_batches, mark_done, match_ranges, offset_gaps, prior_max
 from tidewater.schemas import MAX_MESSAGES_PER_BATCH, POSITION
+from tidewater.session import counts_and_total
 from tidewater.sources.tables import distinct_positions, read_table
 
 
@@ -22,11 +23,6 @@ def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_commits")
 
 
-def _scalar(df: DataFrame):
-    """One aggregate value (a count or a sum), brought to the driver."""
-    return df.first()[0]
-
-
 def checked_messages(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct messages with position, kafka_ts, raw_id, id, valid, reason and ``cols``."""
     c = classify_messages(decode_messages(_messages(spark, tables_dir)))
@@ -116,26 +112,30 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )
-    total = _scalar(per.agg(F.sum("messages"))) or 0
+    per, total = counts_and_total(per, "messages")
     return per.select(
         *PART,
         "messages",
         "bytes",
-        (F.col("messages") / F.lit(float(total) if total else None)).alias("share"),
+        (F.col("messages") / F.lit(total)).alias("share"),
         "min_offset",
         "max_offset",
     )
 
 
-def hot_id_versions_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` ids with the most valid versions, and their share of all valid messages."""
+def versions_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages of every id, with the first and last time."""
     valid = checked_messages(spark, tables_dir).where(F.col("valid"))
-    per_id = valid.groupBy("id").agg(
+    return valid.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("kafka_ts").alias("first_ts"),
         F.max("kafka_ts").alias("last_ts"),
     )
-    total = _scalar(per_id.agg(F.sum("versions"))) or 0
+
+
+def hot_id_versions_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` ids with the most valid versions, and their share of all valid messages."""
+    per_id, total = counts_and_total(versions_per_id(spark, tables_dir), "versions")
     top = per_id.orderBy(F.desc("versions"), F.asc("id")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("versions"), F.asc("id")))
@@ -144,7 +144,7 @@ def hot_id_versions_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> D
         F.col("rank").cast("int").alias("rank"),
         "id",
         "versions",
-        (F.col("versions") / F.lit(float(total) if total else None)).alias("share"),
+        (F.col("versions") / F.lit(total)).alias("share"),
         "first_ts",
         "last_ts",
     )
@@ -160,15 +160,17 @@ def id_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_ids_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct valid ids per UTC day (HyperLogLog++, relative SD ``rsd``)."""
+def approx_distinct_ids_per_day(spark: SparkSession, tables_dir: str, log2_buckets: int = 16) -> DataFrame:
+    """Estimated distinct valid ids per UTC day, by a HyperLogLog sketch (65,536
+    buckets give a relative standard deviation below 0.5 %)."""
     valid = (
         classify_messages(decode_messages(_messages(spark, tables_dir)))
         .where(F.col("valid"))
         .select(F.to_date("kafka_ts").alias("day"), "id")
     )
     # Copies of a message carry the same id, so distinct counting needs no dedup.
-    return valid.groupBy("day").agg(F.approx_count_distinct("id", rsd).alias("distinct_ids_est"))
+    sketch = F.hll_sketch_agg("id", log2_buckets)
+    return valid.groupBy("day").agg(F.hll_sketch_estimate(sketch).alias("distinct_ids_est"))
 
 
 def payload_size_quantiles(
@@ -194,8 +196,7 @@ def top_email_domains_approx(spark: SparkSession, tables_dir: str, share: float
     domain and task; the counts are exact, which the estimate allows."""
     valid = checked_messages(spark, tables_dir, "email").where(F.col("valid"))
     doms = valid.select(email_domain(F.col("email")).alias("domain")).where(F.col("domain").isNotNull())
-    counts = doms.groupBy("domain").agg(F.count(F.lit(1)).alias("messages_est"))
-    total = _scalar(counts.agg(F.sum("messages_est"))) or 0
+    counts, total = counts_and_total(doms.groupBy("domain").agg(F.count(F.lit(1)).alias("messages_est")), "messages_est")
     return counts.where(F.col("messages_est") >= F.lit(share * total)).select("domain", "messages_est")
 
 

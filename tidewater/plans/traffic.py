@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.offsets import PART
 from tidewater.plans.topic_health import checked_messages
+from tidewater.schemas import POSITION
+from tidewater.sources.tables import distinct_positions, read_table
 
 # Weight decay per day of the volume forecast (exponentially weighted mean).
 DECAY = 0.7
@@ -21,7 +23,9 @@ def message_volume_forecast(spark: SparkSession, tables_dir: str, decay: float =
     """Next-day message volume per partition: an exponentially weighted mean of
     past daily counts (days without messages count as zero), with a band of
     two weighted standard deviations."""
-    m = checked_messages(spark, tables_dir).select(*PART, F.to_date("kafka_ts").alias("day"))
+    m = distinct_positions(
+        read_table(spark, tables_dir, "topic_messages").select(*POSITION, F.to_date("timestamp").alias("day"))
+    )
     daily = m.groupBy(*PART, "day").agg(F.count(F.lit(1)).alias("messages"))
     span = daily.groupBy(*PART).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     grid = span.select(*PART, "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))

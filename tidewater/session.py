@@ -12,10 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on.  UTC makes window and date boundaries UTC;
-# duplicate keys in a landed JSON body keep their last value.
+# duplicate keys in a landed JSON body keep their last value.  Streams keep their
+# state in RocksDB, so it may outgrow an executor's memory.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -70,3 +72,9 @@ def materialize(df):
     not send recomputation back to the source."""
     configure(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def counts_and_total(counts, column: str):
+    """Grouped ``counts``, computed once, and the sum of ``column`` over them."""
+    counts = materialize(counts)
+    return counts, float(counts.agg({column: "sum"}).first()[0] or 0)

@@ -1,12 +1,9 @@
 """Streaming dedup of landed messages and windowed monitors over the topic.
 
-Dedup keeps no state store: the output table is the state.  Each micro-batch
-drops copies inside itself, then anti-joins the output rows of the same topic
-partitions and offset span, and appends what is new.  The output is
-partitioned by topic partition and sorted by offset within each file, so that
-lookup reads only the batch's partitions and the row groups of its span.  A replayed batch finds
-its rows already written and appends nothing, so copies are removed however
-far apart they arrive and the state does not grow with the topic.
+Dedup is Spark's own stateful ``dropDuplicates`` on the message position, without
+a watermark, so copies are removed however far apart they arrive.  The state
+holds one small key per message on disk and is restored after a restart; no
+batch reads what was written before.
 
 The windowed monitors read the deduplicated output as a stream and keep one
 aggregation state row per window (no watermark: no message is ever dropped for
@@ -21,58 +18,25 @@ from pyspark.sql import functions as F
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
 from tidewater.session import configure, work_dir
-from tidewater.sources.tables import path_exists, read_table
+from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, land_messages
 
 WINDOW = "10 minutes"
 
 
-def dedup_batch_writer(target: str):
-    """``foreachBatch`` function appending each message position once to ``target``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(*MESSAGE_COLUMNS).dropDuplicates(POSITION).persist()
-        try:
-            spans = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-            span_rows = spans.collect()  # one row per topic partition in the batch
-            if not span_rows:
-                return
-            if path_exists(spark, target):
-                cond = None
-                for r in span_rows:
-                    c = (
-                        (F.col("topic") == r["topic"])
-                        & (F.col("partition") == r["partition"])
-                        & F.col("offset").between(r["lo"], r["hi"])
-                    )
-                    cond = c if cond is None else cond | c
-                seen = spark.read.schema(MESSAGE_SCHEMA).parquet(target).where(cond).select(*POSITION)
-                fresh_new = fresh.join(seen, POSITION, "left_anti")
-            else:
-                fresh_new = fresh
-            (
-                fresh_new.repartition("topic", "partition")
-                .sortWithinPartitions("offset")
-                .write.mode("append")
-                .partitionBy("topic", "partition")
-                .parquet(target)
-            )
-        finally:
-            fresh.unpersist()
-
-    return write
-
-
 def run_dedup_stream(spark: SparkSession, source: TopicSource, target: str, checkpoint: str, trigger=None):
-    q = (
+    """Start a stream that appends each message position of ``source`` to ``target`` once."""
+    configure(spark)
+    return (
         source.read_stream(spark)
-        .writeStream.foreachBatch(dedup_batch_writer(target))
+        .select(*MESSAGE_COLUMNS)
+        .dropDuplicates(POSITION)
+        .writeStream.format("parquet")
+        .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return q
 
 
 def window_counts(stream: DataFrame, window: str = WINDOW) -> DataFrame:
