@@ -16,15 +16,12 @@ is one candidate, expanded to its id pairs only in the output.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tidewater.session import materialize
 
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Component label (smallest member id) of every node.
 
@@ -68,39 +65,12 @@ def char_trigrams(sig: Column) -> Column:
     return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-_PRIME = (1 << 61) - 1
-
-
-def _coefficients(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fixed random (a, b) pairs of the ``n`` hash functions a*x + b mod p."""
-    rng = np.random.default_rng(20240101)
-    return (
-        rng.integers(1, _PRIME, size=n, dtype=np.uint64),
-        rng.integers(0, _PRIME, size=n, dtype=np.uint64),
-    )
-
-
-def _band_keys(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, bands: int, rows: int) -> list[int]:
-    """MinHash band keys of one set of 64-bit gram hashes (vectorised)."""
-    x = (hashes.astype(np.uint64) % np.uint64(_PRIME))[None, :]
-    mins = ((a[:, None] * x + b[:, None]) % np.uint64(_PRIME)).min(axis=1)
-    return [
-        int(np.int64(hash(tuple(int(v) for v in mins[i * rows : (i + 1) * rows])) & 0x7FFFFFFFFFFFFFFF))
-        for i in range(bands)
-    ]
-
-
 def minhash_bands(grams: Column, bands: int, rows: int) -> Column:
-    """``bands`` band keys, each a hash of ``rows`` MinHash values of ``grams``.
-    Grams are hashed in the JVM; the MinHash itself is a vectorised pandas UDF
-    whose coefficients are fixed on the driver and shipped with it."""
-    a, b = _coefficients(bands * rows)
-
-    @pandas_udf(T.ArrayType(T.LongType()))
-    def keys(col: pd.Series) -> pd.Series:
-        return col.map(lambda h: _band_keys(np.asarray(h, dtype=np.int64).view(np.uint64), a, b, bands, rows))
-
-    return keys(F.transform(grams, lambda g: F.xxhash64(g)))
+    """``bands`` band keys, each a hash of ``rows`` MinHash values of ``grams``: the
+    smallest hashes under as many differently seeded hash functions."""
+    smallest = lambda seed: F.array_min(F.transform(grams, lambda gram: F.xxhash64(seed, gram)))
+    band = lambda b: F.transform(F.sequence(b * rows, b * rows + rows - 1), smallest)
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, band(b)))
 
 
 def jaccard(a: Column, b: Column) -> Column:

@@ -57,22 +57,16 @@ def near_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     # spark.checkpoint.dir) runs each Python helper once per row.
     sigs = with_nfc(s.select("id", raw_sig.alias("_raw")), "_raw", "sig").select("id", "sig").checkpoint()
     # One row per distinct signature; ids with equal signatures pair up at the end.
-    distinct = sigs.select("sig").distinct().withColumn("grams", char_trigrams(F.col("sig"))).where(
-        F.size("grams") > 0
-    )
-    banded = distinct.select(
-        "sig", "grams", F.explode(minhash_bands(F.col("grams"), BANDS, ROWS)).alias("band")
-    ).checkpoint()
-    a = banded.select(F.col("band"), F.col("sig").alias("sig_a"), F.col("grams").alias("grams_a"))
-    b = banded.select(F.col("band"), F.col("sig").alias("sig_b"), F.col("grams").alias("grams_b"))
-    candidates = (
-        a.join(b, "band")
-        .where(F.col("sig_a") < F.col("sig_b"))
-        .dropDuplicates(["sig_a", "sig_b"])
-        .withColumn("similarity", jaccard(F.col("grams_a"), F.col("grams_b")))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .select("sig_a", "sig_b", "similarity")
-    )
+    distinct = sigs.select("sig", F.xxhash64("sig").alias("code")).distinct().where(F.length("sig") >= 3)
+    grams = char_trigrams(F.col("sig"))
+    banded = distinct.select("code", F.explode(minhash_bands(grams, BANDS, ROWS)).alias("band")).checkpoint()
+    # Only codes go through the band join; the texts join the distinct pairs it leaves.
+    sides = [banded.select("band", F.col("code").alias(f"code_{s}")) for s in "ab"]
+    paired = sides[0].join(sides[1], "band").where("code_a < code_b").select("code_a", "code_b").distinct()
+    for s in "ab":
+        paired = paired.join(distinct.select(F.col("code").alias(f"code_{s}"), F.col("sig").alias(f"sig_{s}")), f"code_{s}")
+    similarity = jaccard(char_trigrams(F.col("sig_a")), char_trigrams(F.col("sig_b")))
+    candidates = paired.select("sig_a", "sig_b", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
     same = distinct.select(F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"), F.lit(1.0).alias("similarity"))
     sig_pairs = candidates.unionByName(same)
     ids_a = sigs.select(F.col("id").alias("id_x"), F.col("sig").alias("sig_a"))
