@@ -147,6 +147,16 @@ def test_quality_rules(spark, docs, empty):
     assert quality_rules.apply_quality_rules(empty).count() == 0
 
 
+def test_boilerplate_lines_are_taken_out(spark):
+    own = [" ".join(f"own{'abcdefgh'[i % 8]}{'abcdefgh'[i // 8]}{'xyz'[j % 3] * j}" for j in range(20)) for i in range(60)]
+    pages = [(i if i % 2 else None, f"{o}\n\n Page {i} of  THIS site\nend {o}", "host") for i, o in enumerate(own)]
+    other = (1, "Page 1 of this site\n" + own[0], "other host")
+    table = spark.createDataFrame([*pages, other, (2, None, None)], "doc_id long, text string, source string")
+    judged = quality_rules.apply_quality_rules(table).collect()
+    assert sorted(r.clean_text or "" for r in judged) == sorted([*(f"{o}\n\nend {o}" for o in own), other[1], ""])
+    assert {round(r.boilerplate_percent, 6) for r in judged} == {round(500 / 46, 6), 0}
+
+
 def test_classifiers_on_held_out_texts(spark, docs, empty):
     def text(i, kind):
         own = " ".join(hashlib.md5(f"{i} {j}".encode()).hexdigest()[:5] for j in range(60))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.session import table_path
 
 SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 20
 WINDOW_WORDS = 8
 MOST_REPEATED_PERCENT = 30
@@ -29,9 +29,13 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
 
 
+def has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(SPACES)) != ""
+
+
 def lines_of(text: Column) -> Column:
     """Lines that hold a word."""
-    return F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
+    return F.filter(F.split(text, "\n"), has_word)
 
 
 def with_repeated_words(docs: DataFrame, words: str, name: str) -> DataFrame:
@@ -40,9 +44,10 @@ def with_repeated_words(docs: DataFrame, words: str, name: str) -> DataFrame:
 
     Windows are hashed and sorted with their places; equal neighbours repeat.
     Each repeated window then adds the words beyond the previous one's end."""
-    last = F.size(words) - WINDOW_WORDS
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)))
-    found = docs.withColumn("_windows", F.when(last > 0, hashes))
+    last = F.size("_hashes") - WINDOW_WORDS
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice("_hashes", i + 1, WINDOW_WORDS)))
+    found = docs.withColumn("_hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    found = found.withColumn("_windows", F.when(last > 0, hashes))
     placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     found = found.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
     same = lambda e, i: F.coalesce(F.get("_placed", i)["h"] == e["h"], F.lit(False))
@@ -57,58 +62,71 @@ def with_repeated_words(docs: DataFrame, words: str, name: str) -> DataFrame:
         ),
         lambda a: a["n"],
     )
-    return found.withColumn(name, F.coalesce(covered, F.lit(0))).drop("_windows", "_placed")
+    return found.withColumn(name, F.coalesce(covered, F.lit(0))).drop("_hashes", "_windows", "_placed")
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
+def text_counts(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per row of ``docs``: columns ``keep``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
     text = F.coalesce("text", F.lit(""))
-    without = lambda characters: F.length(F.translate(text, characters, ""))
-    lines = docs.select("doc_id", text.alias("text")).withColumn("_lines", lines_of(F.col("text")))
+    lines = docs.select(*keep, lines_of(text).alias("_lines"), *([] if "text" in keep else ["text"]))
     counted = lines.select(
-        "doc_id",
-        words_of(F.col("text")).alias("_words"),
-        without(SPACES).alias("word_chars"),
-        (F.length("text") - without(SYMBOLS)).alias("n_symbols"),
+        *keep,
+        words_of(text).alias("_words"),
+        F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
     )
     counted = with_repeated_words(counted, "_words", "n_repeat_words").withColumn("n_words", F.size("_words"))
+    counted = counted.withColumn("word_chars", F.length(F.array_join("_words", "")))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return counted.select("doc_id", *(F.col(n).cast("bigint").alias(n) for n in names))
+    return counted.select(*keep, *(F.col(n).cast("bigint").alias(n) for n in names))
 
 
-def boilerplate_words(docs: DataFrame, host: str, most: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
-    """Per doc_id with boilerplate lines: the percentage of its words in them.
+def line_key(line: Column) -> Column:
+    """Equal for lines that differ in case, digits and spacing only."""
+    return F.xxhash64(F.lower(F.regexp_replace(line, r"[ \t\x0B\f\r0-9]+", " ")))
 
-    Lines compare without case, digits and spacing.  Whole copies of one text
-    count as one document, so that copying alone makes no line boilerplate."""
-    normal = lambda line: F.xxhash64(F.lower(F.regexp_replace(line, r"[ \t\x0B\f\r0-9]+", " ")))
-    own = F.transform(
-        lines_of(F.col("text")), lambda line: F.struct(normal(line).alias("line"), F.size(words_of(line)).alias("words"))
-    )
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("copy"), F.inline(own))
-    lines = lines.withColumn("host", F.coalesce("host", F.lit("")))
-    carried = lines.select("host", "line", "copy").distinct().groupBy("host", "line").count().where(F.col("count") > most)
-    total = lines.groupBy("doc_id").agg(F.sum("words").alias("all_words"))
-    lost = lines.join(carried, ["host", "line"], "left_semi").groupBy("doc_id").agg(F.sum("words").alias("lost_words"))
-    return lost.join(total, "doc_id").select("doc_id", (100 * F.col("lost_words") / F.col("all_words")).alias("boilerplate_percent"))
+
+def boilerplate_lines(rows: DataFrame, most: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
+    """Per _host and _row of ``rows`` with boilerplate: _boilerplate, the keys of those lines.
+
+    Whole copies of one text count as one document, so that copying alone makes
+    no line boilerplate."""
+    own = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
+    lines = rows.select("_host", "_row", F.xxhash64("text").alias("copy"), F.explode(own).alias("line"))
+    carried = lines.select("_host", "line", "copy").distinct().groupBy("_host", "line").count().where(F.col("count") > most)
+    found = lines.join(carried, ["_host", "line"], "left_semi")
+    return found.groupBy("_host", "_row").agg(F.collect_set("line").alias("_boilerplate"))
+
+
+def without_lines(text: Column, keys: Column) -> Column:
+    """``text`` without the lines whose key is in ``keys``; lines without a word stay."""
+    stays = lambda line: ~has_word(line) | ~F.array_contains(keys, line_key(line))
+    return F.when(keys.isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per row of ``docs``: its counts, boilerplate_percent, base_failed and kept.
-
-    ``base_failed``: under LEAST_WORDS words, or more than MOST_REPEATED_PERCENT
-    of them in repeated windows.  ``kept``: neither that, nor depleted by taking
-    away the host's boilerplate.  Null and empty texts have no words and fail.
-    Rows without a host share one; repeated rows of one id are judged alike;
-    rows without an id lose no lines; other columns are not read."""
-    counts = text_counts(docs)
+    """Per row of ``docs``: its counts, base_failed, boilerplate_percent, kept and clean_text.
+
+    ``clean_text`` is the text without the host's boilerplate lines, and
+    ``boilerplate_percent`` the share of words that it lacks.  ``base_failed``:
+    under LEAST_WORDS words, or more than MOST_REPEATED_PERCENT of them in
+    repeated windows.  ``kept``: neither that, nor depleted by taking away the
+    boilerplate.  Null and empty texts have no words and fail.  Rows without a
+    host share one; ids may repeat or be missing; other columns are not read."""
+    rows = docs.select("doc_id", "text", F.coalesce(F.col(host), F.lit("")).alias("_host"))
+    # Rows of one host that share this hash may share their boilerplate: it is the host's in any case.
+    rows = rows.withColumn("_row", F.xxhash64("doc_id", "text"))
+    counts = text_counts(rows, ("doc_id", "text", "_host", "_row"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    judged = counts.withColumn("base_failed", failed).join(boilerplate_words(docs, host), "doc_id", "left")
-    judged = judged.fillna(0.0, ["boilerplate_percent"])
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_percent") <= 100 - LEAST_KEPT_PERCENT))
+    judged = counts.withColumn("base_failed", failed).join(boilerplate_lines(rows), ["_host", "_row"], "left")
+    judged = judged.withColumn("clean_text", without_lines(F.col("text"), F.col("_boilerplate")))
+    lost = 100 * (F.col("n_words") - F.size(words_of(F.col("clean_text")))) / F.col("n_words")
+    judged = judged.withColumn("boilerplate_percent", F.when(F.col("_boilerplate").isNotNull(), lost).otherwise(0.0))
+    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_percent") <= 100 - LEAST_KEPT_PERCENT))
+    counted = [c for c in counts.columns if c not in ("text", "_host", "_row")]
+    return judged.select(*counted, "base_failed", "boilerplate_percent", "kept", "clean_text")
 
 
 def document_quality_rules(spark, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return apply_quality_rules(spark.read.parquet(table_path(tables_dir, "documents")))
+    return apply_quality_rules(spark.read.parquet(table_path(tables_dir, "documents"))).drop("clean_text")
