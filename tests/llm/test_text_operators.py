@@ -122,6 +122,16 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_large_benchmark_keeps_every_row(spark, monkeypatch):
+    texts = [(None, "alpha"), (None, "beta alpha"), (None, "beta alpha"), (None, None), (1, "gamma"), (1, "alpha"), (2, "none")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(enumerate(["alpha", "beta", "gamma"]), "item_id long, text string")
+    found = lambda: sorted(map(str, decontamination.find_passages(table, benchmark).collect()))
+    in_one_pass = found()
+    monkeypatch.setattr(decontamination, "AUTOMATON_TEXT_BYTES", 4)
+    assert found() == in_one_pass and len(in_one_pass) == len(texts)
+
+
 def test_personal_data(docs, empty):
     spans = by_id(personal_data.find_personal_data(docs))[10].spans
     assert [(s.kind, TEXTS[10][s.start : s.end]) for s in spans] == [

@@ -93,12 +93,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     consecutive words of a benchmark text (a shorter text is one window), with
     their number and character range; ``items`` lists the item_ids found.  Null
     texts have no words; benchmark rows without id or text are skipped, and rows
-    of one item_id count together.  If the benchmark needs several automata,
-    repeated document ids are merged into one row; otherwise each row is kept.
+    of one item_id count together.  Ids of documents may repeat or be missing.
     Other columns are not read."""
     item = benchmark.schema["item_id"].dataType.simpleString()
     fields = f"n_words bigint, hits array<struct<word:int,start:int,end:int>>, items array<{item}>"
     parts, scans = _parts(benchmark), []
+    # What is found depends on the text alone, so its digest and the id tell which results belong to a row.
+    keep = ("doc_id",)
+    if parts > 1:
+        docs, keep = docs.select("doc_id", text, F.sha2(text, 256).alias("_digest")), ("doc_id", "_digest")
     for part in range(parts):
         finder = _finder(docs, benchmark, part, parts, size)
 
@@ -112,14 +115,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
 
             return scan
 
-        scans.append(map_texts(docs, make, fields, text=text))
+        scans.append(map_texts(docs, make, fields, keep, text))
     if parts == 1:
         return scans[0]
-    together = scans[0]
-    for scan in scans[1:]:
-        together = together.unionByName(scan)
+    together = scans[0].withColumn("_part", F.lit(0))
+    for part, scan in enumerate(scans[1:], 1):
+        together = together.unionByName(scan.withColumn("_part", F.lit(part)))
+    together = together.where(F.size("hits") > 0).dropDuplicates(["doc_id", "_digest", "_part"])
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")]
-    return together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
+    found = together.groupBy(F.col("doc_id").alias("_id"), F.col("_digest").alias("_found")).agg(*merged)
+    rows = scans[0].select("doc_id", "_digest", "n_words")
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_found")), "left")
+    return joined.select("doc_id", "n_words", *(F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("hits", "items")))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
