@@ -132,6 +132,14 @@ def test_large_benchmark_keeps_every_row(spark, monkeypatch):
     assert found() == in_one_pass and len(in_one_pass) == len(texts)
 
 
+def test_benchmark_texts_without_id(spark):
+    table = spark.createDataFrame([(1, "alpha"), (2, "none")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "alpha")], "item_id long, text string")
+    found = decontamination.find_passages(table, benchmark).orderBy("doc_id").collect()
+    assert [(len(r.hits), r["items"]) for r in found] == [(1, []), (0, [])]
+    assert [r.doc_id for r in decontamination.without_benchmark_passages(table, benchmark).collect()] == [2]
+
+
 def test_personal_data(docs, empty):
     spans = by_id(personal_data.find_personal_data(docs))[10].spans
     assert [(s.kind, TEXTS[10][s.start : s.end]) for s in spans] == [

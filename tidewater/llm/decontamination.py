@@ -20,7 +20,7 @@ from tidewater.session import table_path
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
 # Benchmark text put into one automaton; a larger benchmark is scanned for in
-# several passes, each with a part of the items.
+# several passes, each with a part of the texts.
 AUTOMATON_TEXT_BYTES = 8 << 20
 
 _TO_WORDS = bytes(
@@ -69,13 +69,13 @@ class PassageFinder:
             edge[first + n] -= 1
         hit = np.cumsum(edge)[:count] > 0
         words = [(i, *m.span()) for i, m in enumerate(WORD.finditer(text.decode())) if hit[i]]
-        return count, words, set().union(*(who for _, (_, _, who) in found))
+        return count, words, set().union(*(who for _, (_, _, who) in found)) - {None}
 
 
 def _finder(docs: DataFrame, benchmark: DataFrame, part: int, parts: int, size: int):
-    """Task-side maker of a finder for one part of the benchmark's items."""
-    own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-    rows = own.where("item_id is not null and text is not null").select("item_id", "text").collect()
+    """Task-side maker of a finder for one part of the benchmark's texts."""
+    own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+    rows = own.where("text is not null").select("item_id", "text").collect()
     items = docs.sparkSession.sparkContext.broadcast([(r[0], r[1].encode()) for r in rows])
     return lambda: PassageFinder(items.value, size)
 
@@ -92,8 +92,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     ``hits`` lists the words inside any occurrence of a window of ``size``
     consecutive words of a benchmark text (a shorter text is one window), with
     their number and character range; ``items`` lists the item_ids found.  Null
-    texts have no words; benchmark rows without id or text are skipped, and rows
-    of one item_id count together.  Ids of documents may repeat or be missing.
+    texts have no words; benchmark rows without a text are skipped, those without
+    an id give hits but no item, and rows of one item_id count together.  Ids of documents may repeat or be missing.
     Other columns are not read."""
     item = benchmark.schema["item_id"].dataType.simpleString()
     fields = f"n_words bigint, hits array<struct<word:int,start:int,end:int>>, items array<{item}>"
