@@ -17,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 2 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Record batches cut into slices of bounded text size, with the UTF-8 texts (null: empty)."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)).astype(np.int64)
@@ -25,7 +27,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterat
         at = 0
         while at < batch.num_rows:
             done = reach[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(reach, done + SLICE_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(reach, done + slice_bytes, side="right")))
             part = batch.slice(at, end - at)
             texts = part.column(text).cast(pa.binary()).to_pylist()
             yield part, [t or b"" for t in texts]
@@ -39,6 +41,7 @@ def map_texts(
     keep: tuple[str, ...] = ("doc_id",),
     text: str = "text",
     read: tuple[str, ...] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Columns ``keep`` of ``docs`` and the columns named in the DDL text
     ``fields``, which a function computes from slices of whole texts.
@@ -53,7 +56,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for part, texts in text_slices(batches, text):
+        for part, texts in text_slices(batches, text, slice_bytes):
             found = {**{c: part.column(c) for c in keep}, **function(part, texts)}
             columns = [
                 found[f.name].cast(f.type) if isinstance(found[f.name], pa.Array) else pa.array(found[f.name], f.type)
