@@ -30,16 +30,18 @@ SCALE = 1_000_000
 
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 # Larger slices of text count more copies of a triple before the shuffle.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 # Phrases are ranked in so many parts first, then only the best of each part.
 RANKED_PARTS = 256
 
 
-def _counted_triples(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """First two words, third word and count of all triples of words in ``texts``.
+def _counted_triples(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All triples of words in ``texts``, joined by spaces, and their counts.
 
     The last two words of a piece are a triple with an empty third word.  Single
-    words follow with their own counts, then the number of all words under ''."""
+    words follow, each with a space and its own count, then a lone space with
+    the number of all words.  So what comes before the last space is always the
+    head whose count is wanted."""
     data = fold_case()[np.frombuffer(b"\n".join(texts), dtype=np.uint8)]
     in_word = byte_class(PIECE_ENDS + " \t")[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], in_word, [False]]).view(np.int8)))
@@ -61,11 +63,9 @@ def _counted_triples(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray
     triples, times = np.unique(pair * (len(names) + 1) + tail, return_counts=True)
     heads = pc.binary_join_element_wise(names.take(pairs // max(len(names), 1)), names.take(pairs % max(len(names), 1)), " ")
     tails = pa.concat_arrays([pa.array([""], pa.string()), names])
-    return (
-        pa.concat_arrays([heads.take(triples // (len(names) + 1)), names, pa.array([""], pa.string())]),
-        pa.concat_arrays([tails.take(triples % (len(names) + 1)), pa.array([""] * (len(names) + 1), pa.string())]),
-        np.concatenate([times, np.bincount(word, minlength=len(names)), [n]]),
-    )
+    joined = pc.binary_join_element_wise(heads.take(triples // (len(names) + 1)), tails.take(triples % (len(names) + 1)), " ")
+    single = pc.binary_join_element_wise(pa.concat_arrays([names, tails[:1]]), "", " ")
+    return pa.concat_arrays([joined, single]), np.concatenate([times, np.bincount(word, minlength=len(names)), [n]])
 
 
 class RunSums:
@@ -107,36 +107,40 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             found = []
             for lang in pc.unique(langs).to_pylist():
                 own = np.flatnonzero(pc.equal(langs, lang).to_numpy(zero_copy_only=False))
-                head, tail, n = _counted_triples([texts[i] for i in own])
-                found.append((pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), dtype=np.int64))), head, tail, pa.array(n)))
-            return dict(zip(("language", "head", "tail", "n"), map(pa.concat_arrays, zip(*found))))
+                phrase, n = _counted_triples([texts[i] for i in own])
+                found.append((pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), dtype=np.int64))), phrase, pa.array(n)))
+            return dict(zip(("language", "phrase", "n"), map(pa.concat_arrays, zip(*found))))
 
         return triples
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads, triples = RunSums(), RunSums()
 
-        def frequent(keys, sums):
-            wanted = sums >= least
-            if len(keys) == 2:
-                wanted |= pc.equal(keys[1], "").to_numpy(zero_copy_only=False)
-                keys = [*keys, pa.array([""] * len(sums), pa.string())]
-            else:
-                wanted &= pc.not_equal(keys[2], "").to_numpy(zero_copy_only=False)
-            return pa.RecordBatch.from_arrays([*keys, pa.array(sums, pa.int64())], ["lang", "head", "tail", "n"]).filter(pa.array(wanted))
+        def frequent(lang, head, tail, sums, wanted):
+            batch = pa.RecordBatch.from_arrays([lang, head, tail, pa.array(sums, pa.int64())], ["lang", "head", "tail", "n"])
+            return batch.filter(pa.array(wanted))
+
+        def sums_of(done):
+            """Frequent triples among those that ended, and heads that ended with them."""
+            (lang, phrase), sums = done
+            words = pc.split_pattern(phrase, " ", max_splits=1, reverse=True).flatten()
+            head, tail = words.take(pa.array(np.arange(0, len(words), 2))), words.take(pa.array(np.arange(1, len(words), 2)))
+            yield frequent(lang, head, tail, sums, (sums >= least) & pc.not_equal(tail, "").to_numpy(zero_copy_only=False))
+            for (lang, head), sums in [heads.add([lang, head], sums)] if len(sums) else []:
+                none = pa.array([""] * len(sums), pa.string())
+                yield frequent(lang, head, none, sums, (sums >= least) | pc.equal(head, "").to_numpy(zero_copy_only=False))
 
         for batch in batches:
             if batch.num_rows:
-                lang, head, tail, n = batch.columns
-                yield frequent(*heads.add([lang, head], n.to_numpy()))
-                yield frequent(*triples.add([lang, head, tail], n.to_numpy()))
-        if heads.key:
-            yield frequent(*heads.end())
-            yield frequent(*triples.end())
+                yield from sums_of(triples.add(batch.columns[:2], batch.column(2).to_numpy()))
+        if triples.key:
+            yield from sums_of(triples.end())
+            (lang, head), sums = heads.end()
+            yield frequent(lang, head, pa.array([""]), sums, (sums >= least) | (head[0].as_py() == ""))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("language"), "text")
-    counted = map_texts(texts, count, "head string, tail string, n bigint", keep=("language",), slice_bytes=COUNTED_BYTES)
-    stream = counted.repartition("language", "head").sortWithinPartitions("language", "head", "tail")
+    counted = map_texts(texts, count, "phrase string, n bigint", keep=("language",), slice_bytes=COUNTED_BYTES)
+    stream = counted.repartition("language", F.substring_index("phrase", " ", 2)).sortWithinPartitions("language", "phrase")
     return stream.mapInArrow(add_up, "lang string, head string, tail string, n bigint")
 
 

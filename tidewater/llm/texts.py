@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Texts are handled in slices of about this many bytes, which bounds the memory
 # of one task; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
+# Rows that go back to Spark at once.
+SENT_ROWS = 1 << 16
 
 
 def text_slices(
@@ -62,7 +64,9 @@ def map_texts(
                 found[f.name].cast(f.type) if isinstance(found[f.name], pa.Array) else pa.array(found[f.name], f.type)
                 for f in arrow
             ]
-            yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+            made = pa.RecordBatch.from_arrays(columns, schema=arrow)
+            for at in range(0, made.num_rows, SENT_ROWS):
+                yield made.slice(at, SENT_ROWS)
 
     return source.mapInArrow(run, schema)
 
