@@ -1,4 +1,4 @@
-"""Restarts, compaction and clean input.  All rows are made up for these tests."""
+"""Restarts and clean input.  All rows are made up for these tests."""
 
 import datetime as dt
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payload import parse_whole_json
 from tidewater.plans.messages import message_rejects_with_reason
-from tidewater.schemas import TABLE_SCHEMA
-from tidewater.sources.user_table import compact_table, read_table_view, record_batch, write_batch
 from tidewater.streaming.jobs import ingest_topic
 
 NOW = dt.datetime(2024, 1, 1)
@@ -20,22 +18,6 @@ def topic(spark, ids=IDS):
     return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
 
 
-def versions(spark, ids):
-    rows = [tuple(u if f.name == "id" else NOW if f.name == "ingested_at" else None for f in TABLE_SCHEMA) + (NOW, 0, i) for i, u in enumerate(ids)]
-    extra = "source_ts timestamp, source_partition int, source_offset long"
-    return spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLE_SCHEMA) + ", " + extra)
-
-
-def test_compaction_keeps_rows_that_an_unfinished_batch_repeats(spark, tmp_path):
-    path = str(tmp_path / "table")
-    write_batch(versions(spark, IDS), path, 0)
-    record_batch(spark, path, 0, {"rows": 4})
-    write_batch(versions(spark, IDS[:1]), path, 1)  # never recorded: a crash
-    assert read_table_view(spark, path).count() == 4
-    assert compact_table(spark, path) == 0
-    assert read_table_view(spark, path).count() == 4
-
-
 def test_second_run_reads_nothing_again(spark, tmp_path):
     root = str(tmp_path / "run")
     logged = []

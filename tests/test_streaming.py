@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans.messages import latest_user_per_id
-from tidewater.schemas import MESSAGE_SCHEMA, VALUE_FIELDS
+from tidewater.schemas import MESSAGE_SCHEMA, POSITION, VALUE_FIELDS
 from tidewater.sources.tables import read_table
-from tidewater.sources.topic import TopicSource, land_messages
-from tidewater.sources.user_table import provision_table, read_ledger, read_table_view, write_batch
-from tidewater.streaming.consumer import batch_outcomes, make_batch_writer, start_consumer
-from tidewater.streaming.jobs import catch_up, ingest_topic, locations_under
+from tidewater.sources.topic import TopicSource, land_messages, land_new_messages
+from tidewater.sources.user_table import provision_table, read_log, read_rejects, read_table_view, write_batch
+from tidewater.streaming.consumer import batch_outcomes, make_batch_writer, replay_quarantine, start_consumer
+from tidewater.streaming.jobs import batch_counts, catch_up, ingest_topic, locations_under, pending_messages
+from tidewater.streaming.jobs import pending_positions, stream_topic_to_user_table
 from tidewater.streaming.monitors import stream_dedup_landed_messages
 
 
@@ -20,33 +21,60 @@ def _table_rows(df):
     return sorted(tuple(r) for r in df.select("id", *VALUE_FIELDS).collect())
 
 
-def _consume(spark, root, topic, policy="fail", sink=write_batch):
+def _consume(spark, root, topic, policy="fail", sink=write_batch, **options):
     loc = locations_under(root)
-    provision_table(spark, f"{loc.table}/base")
-    start_consumer(spark, topic, loc, {"availableNow": True}, policy, write_versions=sink).awaitTermination()
+    start_consumer(spark, topic, loc, {"availableNow": True}, policy, write_rows=sink, **options).awaitTermination()
     return loc
 
 
+@pytest.fixture
+def topic(spark, sf0001, tmp_path):
+    source = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=300)
+    land_messages(read_table(spark, sf0001, "topic_messages"), source.folder, source.rows_per_file)
+    return source
+
+
+def refuse_odd(rows, path, batch_id):
+    """A sink fault made up for these tests."""
+    if batch_id % 2 == 1:
+        raise RuntimeError("refused")
+    write_batch(rows, path, batch_id)
+
+
 def test_stream_equals_batch(spark, sf0001, tmp_path):
     table = ingest_topic(spark, read_table(spark, sf0001, "topic_messages"), str(tmp_path))
     assert _table_rows(table) == _table_rows(latest_user_per_id(spark, sf0001))
     assert table.columns == ["id", *VALUE_FIELDS, "ingested_at"]
 
 
-def test_batch_sizes_do_not_matter(spark, sf0001, tmp_path):
-    msgs = read_table(spark, sf0001, "topic_messages")
-    small = TopicSource(folder=str(tmp_path / "small_topic"), rows_per_file=40, max_messages_per_batch=120)
-    land_messages(msgs, small.folder, small.rows_per_file)
-    loc = _consume(spark, str(tmp_path / "small"), small)
-    ledger = read_ledger(spark, loc.table)
-    assert ledger.count() > 1 and ledger.agg(F.max("rows")).first()[0] <= 120
+def test_topic_with_small_files_is_streamed_in_place(spark, sf0001, tmp_path):
+    messages = read_table(spark, sf0001, "topic_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "tables" / "topic_messages.parquet"))
+    table = stream_topic_to_user_table(spark, str(tmp_path / "tables"), str(tmp_path / "run"))
+    assert _table_rows(table) == _table_rows(latest_user_per_id(spark, sf0001))
+    assert not os.path.exists(tmp_path / "run" / "topic")
+
+
+def test_write_counts_its_own_rows(spark, topic, tmp_path):
+    counts = {}
+    loc = _consume(spark, str(tmp_path / "c"), topic, report=counts.__setitem__)
+    written = read_log(spark, loc.table).groupBy("batch_id").agg(
+        F.count("*").alias("rows"), F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")
+    )
+    assert counts == {r.batch_id: {k: r[k] for k in ("rows", "accepted", "rejected")} for r in written.collect()}
+    assert len(counts) > 1 and max(c["rows"] for c in counts.values()) <= 300
+    totals = batch_counts(spark, loc.table).agg(F.sum("rows"), F.sum("messages"), F.sum("accepted"), F.sum("rejected")).first()
+    messages = topic.read(spark)
+    assert totals[0] == messages.count() and totals[1] == messages.select(*POSITION).distinct().count() == totals[2] + totals[3]
+    assert read_rejects(spark, loc.table).count() == totals[3]
+
+
+def test_batch_sizes_do_not_matter(spark, sf0001, topic, tmp_path):
+    loc = _consume(spark, str(tmp_path / "c"), topic)
     assert _table_rows(read_table_view(spark, loc.table)) == _table_rows(latest_user_per_id(spark, sf0001))
 
 
-def test_restart_without_new_input_writes_nothing(spark, sf0001, tmp_path):
-    msgs = read_table(spark, sf0001, "topic_messages")
-    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=300)
-    land_messages(msgs, topic.folder, topic.rows_per_file)
+def test_restart_without_new_input_writes_nothing(spark, topic, tmp_path):
     loc = _consume(spark, str(tmp_path / "c"), topic)
     before = sorted(os.listdir(f"{loc.table}/log"))
     _consume(spark, str(tmp_path / "c"), topic)
@@ -61,7 +89,7 @@ def test_replayed_batch_replaces_its_output(spark, sf0001, tmp_path):
     first = _table_rows(read_table_view(spark, loc.table))
     write(msgs, 0)  # the same batch again, as after a crash before the checkpoint commit
     assert _table_rows(read_table_view(spark, loc.table)) == first
-    assert spark.read.parquet(f"{loc.table}/log").count() == len(first)
+    assert read_log(spark, loc.table).count() == 200
 
 
 def test_empty_batch_writes_no_data(spark, tmp_path):
@@ -70,32 +98,56 @@ def test_empty_batch_writes_no_data(spark, tmp_path):
     assert not os.path.exists(loc.table)
 
 
-def test_quarantine_policy(spark, sf0001, tmp_path):
-    msgs = read_table(spark, sf0001, "topic_messages")
-    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=300)
-    land_messages(msgs, topic.folder, topic.rows_per_file)
+def test_failed_batches_are_saved_and_replayed(spark, sf0001, topic, tmp_path):
+    loc = _consume(spark, str(tmp_path / "q"), topic, policy="quarantine", sink=refuse_odd)
+    outcomes = batch_outcomes(spark, loc).collect()
+    assert {r.batch_id: r.outcome for r in outcomes} == {r.batch_id: "quarantined" if r.batch_id % 2 else "written" for r in outcomes}
+    assert len({r.batch_id for r in outcomes}) == len(outcomes) > 2
+    assert sum(r.messages for r in outcomes) == topic.read(spark).count()
+    replayed = replay_quarantine(spark, loc).collect()
+    assert {r.outcome for r in batch_outcomes(spark, loc).collect()} == {"written"}
+    # Later versions stored meanwhile stay, and the whole table is as if nothing had failed.
+    assert {r.applied for r in replayed} == {True, False}
+    assert _table_rows(read_table_view(spark, loc.table)) == _table_rows(latest_user_per_id(spark, sf0001))
+    assert replay_quarantine(spark, loc).count() == 0
 
-    def refuse_odd(versions, path, batch_id):  # a made-up sink fault for the test
-        if batch_id % 2 == 1:
-            raise RuntimeError("refused")
-        write_batch(versions, path, batch_id)
 
-    loc = _consume(spark, str(tmp_path / "q"), topic, policy="quarantine", sink=refuse_odd)
-    outcomes = {r["batch_id"]: r["outcome"] for r in batch_outcomes(spark, loc).collect()}
-    assert outcomes and all(o == ("quarantined" if b % 2 else "written") for b, o in outcomes.items())
-    total = batch_outcomes(spark, loc).agg(F.sum("messages")).first()[0]
-    assert total == msgs.count()
+def test_batch_has_one_outcome(spark, sf0001, tmp_path):
+    """An attempt is saved, the run stops, and the restart writes the batch."""
+    messages, loc = read_table(spark, sf0001, "topic_messages").limit(20), locations_under(str(tmp_path))
+    make_batch_writer(loc, "quarantine", refuse_odd)(messages, 1)
+    assert [r.outcome for r in batch_outcomes(spark, loc).collect()] == ["quarantined"]
+    make_batch_writer(loc, "quarantine")(messages, 1)
+    assert [tuple(r) for r in batch_outcomes(spark, loc).collect()] == [(1, "written", 20)]
+    assert replay_quarantine(spark, loc).count() == 0
+
+
+def test_failing_write_stops_the_stream(spark, topic, tmp_path):
     with pytest.raises(Exception):
         _consume(spark, str(tmp_path / "f"), topic, policy="fail", sink=refuse_odd)
 
 
-def test_catch_up_twice_writes_nothing_new(spark, sf0001, tmp_path):
-    args = [read_table(spark, sf0001, n) for n in ("topic_messages", "stream_commits", "user_store")]
-    first = _table_rows(catch_up(spark, *args, str(tmp_path)))
-    log_before = sorted(os.listdir(tmp_path / "table" / "log"))
-    second = _table_rows(catch_up(spark, *args, str(tmp_path)))
-    assert first == second
-    assert sorted(os.listdir(tmp_path / "table" / "log")) == log_before
+def test_catch_up_processes_each_pending_message_once(spark, sf0001, tmp_path):
+    messages, recorded, stored = (read_table(spark, sf0001, n) for n in ("topic_messages", "stream_commits", "user_store"))
+    # A run that stopped after landing the pending messages.
+    land_new_messages(messages, TopicSource(folder=str(tmp_path / "topic")), pending_positions(messages, recorded))
+    first = _table_rows(catch_up(spark, messages, recorded, stored, str(tmp_path)))
+    log = read_log(spark, str(tmp_path / "table"))
+    processed = sorted(map(tuple, log.select(*POSITION).collect()))
+    assert processed == sorted(map(tuple, pending_messages(messages, recorded).select(*POSITION).collect())) and processed
+    # With nothing new, the next run writes no data.
+    batches = sorted(os.listdir(tmp_path / "table" / "log"))
+    assert _table_rows(catch_up(spark, messages, recorded, stored, str(tmp_path))) == first
+    assert sorted(os.listdir(tmp_path / "table" / "log")) == batches
+
+
+def test_catch_up_with_nothing_pending_writes_no_data(spark, sf0001, tmp_path):
+    messages, stored = (read_table(spark, sf0001, n) for n in ("topic_messages", "user_store"))
+    done = messages.groupBy("topic", "partition").agg(
+        F.lit(0).cast("long").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"), F.max("timestamp").alias("committed_at")
+    )
+    assert catch_up(spark, messages, done, stored, str(tmp_path)).count() == stored.count()
+    assert not os.path.exists(tmp_path / "table" / "log") and not os.path.exists(tmp_path / "topic")
 
 
 def test_stream_dedup_keeps_each_position_once(spark, sf0001, tmp_path):
@@ -121,90 +173,6 @@ def test_provision_creates_once_and_keeps_rows(spark, tmp_path):
     assert spark.table("provision_test.users").count() == 1
 
 
-def test_catch_up_records_exact_ranges(spark, sf0001, tmp_path):
-    from tidewater.streaming.jobs import pending_messages
-
-    msgs = read_table(spark, sf0001, "topic_messages")
-    recorded = read_table(spark, sf0001, "stream_commits")
-    stored = read_table(spark, sf0001, "user_store")
-    root = str(tmp_path)
-    catch_up(spark, msgs, recorded, stored, root)
-    commits = spark.read.parquet(f"{root}/commits").collect()
-    pending = {(r["topic"], r["partition"], r["offset"]) for r in pending_messages(msgs, [recorded]).collect()}
-    covered = {}
-    for c in commits:
-        for t, p, o in pending:
-            if t == c["topic"] and p == c["partition"] and c["start_offset"] <= o < c["end_offset"]:
-                covered[(t, p, o)] = covered.get((t, p, o), 0) + 1
-    assert set(covered) == pending and set(covered.values()) == {1}
-
-
-def test_whole_topic_progress_log_is_exact(spark, sf0001, tmp_path):
-    msgs = read_table(spark, sf0001, "topic_messages")
-    root = str(tmp_path / "whole")
-    ingest_topic(spark, msgs, root, record_progress=True)
-    commits = spark.read.parquet(f"{root}/commits")
-    positions = {(r[0], r[1], r[2]) for r in msgs.select("topic", "partition", "offset").distinct().collect()}
-    hits = {}
-    for c in commits.collect():
-        for t, p, o in positions:
-            if t == c["topic"] and p == c["partition"] and c["start_offset"] <= o < c["end_offset"]:
-                hits[(t, p, o)] = hits.get((t, p, o), 0) + 1
-    assert set(hits) == positions and set(hits.values()) == {1}
-    # A catch-up over this log finds nothing pending and writes nothing new.
-    stored = spark.createDataFrame([], read_table(spark, sf0001, "user_store").schema)
-    empty = spark.createDataFrame([], commits.schema).drop("batch_id")
-    root2 = str(tmp_path / "after")
-    catch_up(spark, msgs, commits.drop("batch_id").unionByName(empty), stored, root2)
-    assert not os.path.exists(f"{root2}/table/log")
-
-
-def test_consumer_ledger_adds_up(spark, sf0001, tmp_path):
-    from tidewater.streaming.jobs import consumer_batch_ledger
-
-    ledger = consumer_batch_ledger(spark, sf0001, str(tmp_path))
-    totals = ledger.agg(F.sum("rows"), F.sum("messages"), F.sum("accepted"), F.sum("rejected"), F.max("messages")).first()
-    raw = read_table(spark, sf0001, "topic_messages")
-    distinct = raw.dropDuplicates(["topic", "partition", "offset"]).count()
-    # Ready-cut landing drops copies, so the rows the stream reads are distinct.
-    assert totals[0] == totals[1] == distinct == totals[2] + totals[3]
-    assert totals[4] <= 10_000
-
-
-def test_compaction_keeps_the_view(spark, sf0001, tmp_path):
-    from tidewater.sources.user_table import compact_table
-
-    msgs = read_table(spark, sf0001, "topic_messages")
-    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=300)
-    land_messages(msgs, topic.folder, topic.rows_per_file)
-    loc = locations_under(str(tmp_path / "c"))
-    loc.commit_log = None
-    provision_table(spark, f"{loc.table}/base")
-    q = start_consumer(spark, topic, loc, {"availableNow": True})
-    q.awaitTermination()
-    before = _table_rows(read_table_view(spark, loc.table))
-    through = compact_table(spark, loc.table)
-    assert through is not None
-    assert _table_rows(read_table_view(spark, loc.table)) == before
-    # Later batches (here: the same messages again) still apply in message order.
-    land_messages(msgs, topic.folder, topic.rows_per_file)
-    start_consumer(spark, topic, loc, {"availableNow": True}).awaitTermination()
-    assert _table_rows(read_table_view(spark, loc.table)) == before
-    assert compact_table(spark, loc.table) > through
-    assert _table_rows(read_table_view(spark, loc.table)) == before
-
-
-def test_periodic_compaction_in_stream(spark, sf0001, tmp_path):
-    msgs = read_table(spark, sf0001, "topic_messages")
-    topic = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=100, max_messages_per_batch=200)
-    land_messages(msgs, topic.folder, topic.rows_per_file)
-    loc = locations_under(str(tmp_path / "c"))
-    provision_table(spark, f"{loc.table}/base")
-    start_consumer(spark, topic, loc, {"availableNow": True}, compact_every=2).awaitTermination()
-    assert os.path.exists(f"{loc.table}/manifest")
-    assert _table_rows(read_table_view(spark, loc.table)) == _table_rows(latest_user_per_id(spark, sf0001))
-
-
 def test_page_producer_restart_repeats_nothing(spark, sf0001, tmp_path):
     from tidewater.streaming.producer import stream_pages_to_topic
 

@@ -17,27 +17,28 @@ from tidewater.schemas import FLAT_FIELDS, POSITION, VALUE_FIELDS
 REJECT_REASONS = ["null_value", "corrupt", "null_id", "bad_id"]
 
 
-def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_payload: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message's value into the 12 flat fields.
 
     The parse sits behind a one-element ``explode`` so that filters on parsed
     fields are not pushed below it, which would parse every payload twice.
 
     Returns topic, partition, offset, kafka_ts, the 12 fields, ``corrupt``
-    (non-empty text holding no JSON object), ``blank`` (NULL or empty value)
-    and, with ``keep_payload``, the value as text.
+    (non-empty text holding no JSON object), ``blank`` (NULL or empty value),
+    columns ``also`` and, with ``keep_payload``, the value as text.
     """
     staged = messages.select(
         *POSITION,
         F.col("timestamp").alias("kafka_ts"),
         is_blank_value(F.col("value")).alias("blank"),
         payload_text(F.col("value")).alias("_text"),
+        *also,
     ).withColumn("_parsed", F.explode(F.array(parse_payload(F.col("_text")))))
     staged = staged.withColumn("corrupt", is_corrupt(F.col("_text"), F.col("_parsed")))
     # A payload without a JSON object yields no fields, even if a parser kept
     # the fields it read before the fault.
     fields = [F.when(~F.col("corrupt"), F.col("_parsed").getField(f)).alias(f) for f in FLAT_FIELDS]
-    out = [*POSITION, "kafka_ts", *fields, "corrupt", "blank"]
+    out = [*POSITION, "kafka_ts", *fields, "corrupt", "blank", *also]
     if keep_payload:
         out.append(F.col("_text").alias("payload"))
     return staged.select(*out)

@@ -16,9 +16,7 @@ from tidewater.schemas import FLAT_FIELDS, VALUE_FIELDS
 from tidewater.session import configure, materialize, work_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, publish
-from tidewater.streaming.jobs import locations_under
-from tidewater.streaming.consumer import start_consumer
-from tidewater.sources.user_table import provision_table, read_table_view
+from tidewater.streaming.jobs import consume
 
 
 def stage_records(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
@@ -88,11 +86,7 @@ def ingest_pages_end_to_end(spark: SparkSession, tables_dir: str, root: str | No
     """Pages -> validate -> flatten -> publish -> parse -> keyed upsert, ending in the user table."""
     root = root or work_dir(spark, "end_to_end")
     publish_pages(spark, read_table(spark, tables_dir, "api_pages"), read_table(spark, tables_dir, "fetch_runs"), root)
-    loc = locations_under(f"{root}/consumer")
-    loc.commit_log = None  # the topic is not cut by offset here, so ranges of its batches would overlap
-    provision_table(spark, f"{loc.table}/base")
-    start_consumer(spark, TopicSource(folder=f"{root}/topic"), loc, {"availableNow": True}).awaitTermination()
-    return read_table_view(spark, loc.table)
+    return consume(spark, TopicSource(folder=f"{root}/topic"), f"{root}/consumer")
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,20 @@ TABLE_SCHEMA = T.StructType(
     + [T.StructField("ingested_at", T.TimestampType(), True)]
 )
 
+# A checked message in the log of the keyed table, with the micro-batch that brought it.
+LOG_SCHEMA = T.StructType(
+    [
+        *TABLE_SCHEMA.fields,
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("kafka_ts", T.TimestampType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("payload", T.StringType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType(), True),
