@@ -30,6 +30,9 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 # Position of a message: unique per message, shared by copies landed twice.
 POSITION = ["topic", "partition", "offset"]
 
+# Which of two messages is the later one, compared from left to right.
+VERSION_ORDER = ["kafka_ts", "partition", "offset"]
+
 DEFAULT_TOPIC = "users_created"
 
 # Most messages one micro-batch may admit.
