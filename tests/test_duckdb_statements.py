@@ -18,6 +18,7 @@ CASES = [
     (store.name_normalization_report, store.NAMES_NOT_CLEAN_SQL),
     (topic_health.offset_gap_report, topic_health.OFFSET_GAPS_SQL),
     (topic_health.consumer_lag_by_partition, topic_health.PARTITION_LAG_SQL),
+    (topic_health.commit_latency_per_hour, topic_health.COMMIT_LATENCY_SQL),
     (topic_health.late_message_report, topic_health.LATE_MESSAGES_SQL),
     (topic_health.duplicate_delivery_report, topic_health.REPEATED_PAYLOADS_SQL),
     (topic_health.partition_skew_report, topic_health.PARTITION_SPREAD_SQL),

@@ -106,3 +106,43 @@ def test_long_chain_settles(spark):
     nodes = spark.createDataFrame([(i,) for i in ids], "id string")
     got = {r["id"]: r["label"] for r in connected_components(e, nodes, max_rounds=40).collect()}
     assert set(got.values()) == {ids[0]}
+
+
+def test_merged_profiles_keep_the_newest_known_values(spark, sf001, tmp_path):
+    from collections import defaultdict
+
+    from tidewater.plans.identity import golden_person_records, person_link_components
+    from tidewater.schemas import VALUE_FIELDS
+    from tidewater.sources.tables import read_table
+
+    persons = {r.id: r.person_id for r in person_link_components(spark, sf001).collect()}
+    groups = defaultdict(list)
+    for r in read_table(spark, sf001, "user_store").collect():
+        groups[persons[r.id]].append(r)
+    missing = lambda f, v: v in (None, "") or (f, v) in (("gender", "unknown"), ("post_code", "None"))
+    expected = set()
+    for person, rows in groups.items():
+        rows.sort(key=lambda r: (r.ingested_at is None, -(r.ingested_at.timestamp() if r.ingested_at else 0), r.id))
+        values = {f: next((r[f] for r in rows if not missing(f, r[f])), None) for f in VALUE_FIELDS}
+        home = next((r for r in rows if not missing("address", r.address)), None)
+        values["post_code"] = home.post_code if home and not missing("post_code", home.post_code) else None
+        expected.add((person, len(rows), *values.values(), rows[0].ingested_at))
+    found = golden_person_records(spark, sf001, str(tmp_path / "persons"))
+    assert {tuple(r) for r in found.collect()} == expected and max(len(g) for g in groups.values()) > 1
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "persons/members")).collect()} == set(persons.items())
+
+
+def test_percentile_of_groups(spark):
+    """Values and groups made up for this test."""
+    import math
+    import random
+
+    from tidewater.operators.ordering import exact_percentile
+
+    rng = random.Random(8)
+    rows = [(g, None if rng.random() < 0.1 else rng.choice([-5, 0, rng.randrange(-3000, 3000)])) for g in "aabbbbc" for _ in range(60)]
+    rows.append(("d", None))
+    for percent in (50, 95, 100):
+        found = dict(exact_percentile(spark.createDataFrame(rows, "g string, v long"), "g", "v", percent, "p", coarse=100).collect())
+        values = {g: sorted(v for k, v in rows if k == g and v is not None) for g in "abc"}
+        assert found == {g: v[math.ceil(percent * len(v) / 100) - 1] for g, v in values.items()}

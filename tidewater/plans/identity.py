@@ -9,6 +9,8 @@ from tidewater.functions.email import email_key
 from tidewater.functions.text import strip_ws
 from tidewater.operators.identity import char_trigrams, connected_components, jaccard, minhash_bands, phone_digits
 from tidewater.operators.profiles import with_nfc
+from tidewater.schemas import VALUE_FIELDS
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
 # LSH shape: 20 bands of 5 MinHash rows.  A pair with Jaccard 0.8 becomes a
@@ -19,11 +21,10 @@ ROWS = 5
 MIN_SIMILARITY = 0.7
 
 
-def person_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each stored id with its person (smallest id of its linked component) and
-    the component size; links are shared email keys, usernames and phones."""
-    s = read_table(spark, tables_dir, "user_store").select("id", "email", "username", "phone")
-    attrs = s.select(
+def person_labels(store: DataFrame) -> DataFrame:
+    """Each stored id with its person: the smallest id among those linked,
+    directly or through others, by an email key, username or phone."""
+    attrs = store.select(
         "id",
         F.explode(
             F.array(
@@ -33,9 +34,48 @@ def person_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         ).alias("attr"),
     ).where(F.col("attr").isNotNull())
-    labels = connected_components(attrs, s.select("id"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("person_id"), "component_size")
+    return connected_components(attrs, store.select("id")).select("id", F.col("label").alias("person_id"))
+
+
+def person_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored id with its person and the number of ids of that person."""
+    labels = person_labels(read_table(spark, tables_dir, "user_store"))
+    sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "person_id").select("id", "person_id", "component_size")
+
+
+def merged_profiles(profiles: DataFrame) -> DataFrame:
+    """One record per ``person_id``: each field's newest known value.
+
+    Empty texts, the gender ``unknown`` and the postcode ``None`` stand for
+    missing data.  Address and postcode come from the same profile.  All fields
+    are found in one aggregation, which combines before the shuffle."""
+    filled = lambda f: F.when(F.col(f) != "", F.col(f))
+    known = {f: filled(f) for f in VALUE_FIELDS if f != "post_code"}
+    known["gender"] = F.when(F.col("gender") != "unknown", filled("gender"))
+    postcode = F.when(F.col("post_code") != "None", filled("post_code"))
+    # The smallest is the newest; without a time a profile comes last, and ids break ties.
+    age = [F.col("ingested_at").isNull(), -F.unix_micros("ingested_at"), F.col("id")]
+    first = lambda value, *more: F.min(F.when(value.isNotNull(), F.struct(*age, value.alias("value"), *more)))
+    merged = profiles.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("profiles"),
+        *[first(v, *([postcode.alias("post_code")] if f == "address" else [])).alias(f) for f, v in known.items()],
+        F.max("ingested_at").alias("ingested_at"),
+    )
+    value = lambda f: F.col("address.post_code") if f == "post_code" else F.col(f"{f}.value")
+    return merged.select("person_id", "profiles", *[value(f).alias(f) for f in VALUE_FIELDS], "ingested_at")
+
+
+def golden_person_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the stored profiles of each person; writes the merged records and,
+    beside them, which stored id went into which person."""
+    out = target or work_dir(spark, "persons")
+    store = read_table(spark, tables_dir, "user_store")
+    labels = person_labels(store)
+    labels.write.mode("overwrite").parquet(f"{out}/members")
+    records = merged_profiles(store.join(labels, "id"))
+    records.write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.schema(records.schema).parquet(f"{out}/records")
 
 
 def near_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +98,11 @@ def near_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     sigs = with_nfc(s.select("id", raw_sig.alias("_raw")), "_raw", "sig").select("id", "sig").checkpoint()
     # One row per distinct signature; ids with equal signatures pair up at the end.
     distinct = sigs.select("sig", F.xxhash64("sig").alias("code")).distinct().where(F.length("sig") >= 3)
-    grams = char_trigrams(F.col("sig"))
-    banded = distinct.select("code", F.explode(minhash_bands(grams, BANDS, ROWS)).alias("band")).checkpoint()
+    # A fixed number of partitions, as signatures are small and their MinHashes are not;
+    # the explode keeps the 3-grams from being built again for every hash function.
+    spread = distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "code")
+    grams = spread.select("code", F.explode(F.array(char_trigrams(F.col("sig")))).alias("grams"))
+    banded = grams.select("code", F.explode(minhash_bands(F.col("grams"), BANDS, ROWS)).alias("band")).checkpoint()
     # Only codes go through the band join; the texts join the distinct pairs it leaves.
     sides = [banded.select("band", F.col("code").alias(f"code_{s}")) for s in "ab"]
     paired = sides[0].join(sides[1], "band").where("code_a < code_b").select("code_a", "code_b").distinct()

@@ -20,6 +20,7 @@ from tidewater.operators.records import (
     parse_pages,
     postcode_kind,
 )
+from tidewater.operators.ordering import exact_percentile, micros_between
 from tidewater.schemas import DEFAULT_TOPIC, FLAT_FIELDS
 from tidewater.session import materialize, work_dir
 from tidewater.sources.tables import read_table
@@ -244,18 +245,18 @@ def postcode_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per schedule: runs, successes, retried runs, runs without a duration, and
     the mean, largest and (lower) median duration in seconds."""
-    r = runs(spark, tables_dir)
-    dur = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
-    r = r.withColumn("_d", dur)
-    return r.groupBy("dag_id").agg(
+    r = runs(spark, tables_dir).withColumn("_d", micros_between("started_at", "ended_at"))
+    seconds = lambda c: c / F.lit(1_000_000.0)
+    totals = r.groupBy("dag_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("state") == "success").alias("succeeded"),
         F.count_if(F.col("try_number") > 1).alias("retried"),
         F.count_if(F.col("_d").isNull()).alias("no_duration"),
-        F.avg("_d").alias("avg_seconds"),
-        F.max("_d").alias("max_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _d)").alias("median_seconds"),
+        seconds(F.avg("_d")).alias("avg_seconds"),
+        seconds(F.max("_d")).alias("max_seconds"),
     )
+    median = exact_percentile(r, "dag_id", "_d", 50, "_median")
+    return totals.join(median, "dag_id", "left").withColumn("median_seconds", seconds(F.col("_median"))).drop("_median")
 
 
 # ----------------------------------------------------------------- DuckDB statements

@@ -10,8 +10,9 @@ from tidewater.functions.email import email_domain
 from tidewater.functions.text import strip_ws
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.operators.offsets import PART, assign_batches, mark_done, match_ranges, offset_gaps, prior_max
-from tidewater.schemas import MAX_MESSAGES_PER_BATCH, POSITION
-from tidewater.session import counts_and_total
+from tidewater.operators.ordering import exact_percentile, micros_between
+from tidewater.schemas import MAX_MESSAGES_PER_BATCH, POSITION, TRIGGER_SECONDS
+from tidewater.session import counts_and_total, materialize
 from tidewater.sources.tables import distinct_positions, read_table
 
 
@@ -54,6 +55,31 @@ def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def commit_latency_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour, how long messages waited until their micro-batch committed:
+    how many committed at all and within the trigger interval, and the mean, 95th
+    percentile and longest wait in seconds."""
+    messages = _messages(spark, tables_dir).select(*POSITION, "timestamp")
+    committed = _commits(spark, tables_dir).where(F.col("committed_at").isNotNull())
+    commits = match_ranges(messages.drop("timestamp"), committed, ["committed_at"]).groupBy(*POSITION).agg(F.min("committed_at").alias("committed_at"))
+    waits = materialize(
+        distinct_positions(messages)
+        .join(commits, POSITION, "left")
+        .select(F.date_trunc("hour", "timestamp").alias("hour_start"), micros_between("timestamp", "committed_at").alias("_wait"))
+    )
+    seconds = lambda c: c / F.lit(1_000_000.0)
+    hours = waits.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_wait").alias("committed"),
+        F.count_if(F.col("_wait") <= TRIGGER_SECONDS * 1_000_000).alias("within_trigger"),
+        seconds(F.avg("_wait")).alias("avg_seconds"),
+        seconds(F.max("_wait")).alias("max_seconds"),
+    )
+    return hours.join(exact_percentile(waits, "hour_start", "_wait", 95, "_p95"), "hour_start", "left").select(
+        "hour_start", "messages", "committed", "within_trigger", "avg_seconds", seconds(F.col("_p95")).alias("p95_seconds"), "max_seconds"
+    )
+
+
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose timestamp is earlier than that of a smaller offset in the same partition."""
     msgs = distinct_positions(_messages(spark, tables_dir).select(*POSITION, "timestamp"))
@@ -316,3 +342,17 @@ def commit_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
         (gap / F.lit(1_000_000.0)).alias("seconds_since_previous"),
         (F.col("messages") / (gap / F.lit(1_000_000.0))).alias("messages_per_second"),
     )
+
+COMMIT_LATENCY_SQL = """
+WITH m AS (
+  SELECT m.topic, m."partition", m."offset", m."timestamp" AS ts, min(c.committed_at) AS committed_at
+  FROM topic_messages m LEFT JOIN stream_commits c ON c.topic = m.topic AND c."partition" = m."partition"
+    AND m."offset" >= c.start_offset AND m."offset" < c.end_offset
+  GROUP BY ALL),
+w AS (SELECT date_trunc('hour', ts) AS hour_start, epoch_us(committed_at) - epoch_us(ts) AS wait FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start, wait IS NULL ORDER BY wait) AS rn,
+             count(wait) OVER (PARTITION BY hour_start) AS n FROM w)
+SELECT hour_start, count(*) AS messages, count(wait) AS committed, count(*) FILTER (WHERE wait <= 10000000) AS within_trigger,
+       avg(wait) / 1e6 AS avg_seconds, min(wait) FILTER (WHERE 100 * rn >= 95 * n) / 1e6 AS p95_seconds, max(wait) / 1e6 AS max_seconds
+FROM r GROUP BY hour_start
+"""

@@ -38,6 +38,9 @@ DEFAULT_TOPIC = "users_created"
 # Most messages one micro-batch may admit.
 MAX_MESSAGES_PER_BATCH = 10_000
 
+# How often the consumer starts a micro-batch.
+TRIGGER_SECONDS = 10
+
 USER_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FLAT_FIELDS])
 
 TABLE_SCHEMA = T.StructType(

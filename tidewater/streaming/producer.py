@@ -1,10 +1,10 @@
 """The producer as a stream: newly landed API pages are parsed, validated,
 flattened and published as they arrive.
 
-Each micro-batch drops pages already handled by an earlier batch (anti-join
-with the page ledger on page_id), then writes, under ``batch_id=N`` so that a
-replay replaces them: the published records, the topic messages, rejected
-records and pages, per-run counts and, last, the page ledger entry.
+Pages landed twice are dropped by the stream's own state, one small key per page
+on disk.  Each micro-batch then writes, under ``batch_id=N`` so that a replay
+replaces them: the published records, the topic messages, rejected records and
+pages, and per-run counts.
 """
 
 from __future__ import annotations
@@ -18,19 +18,13 @@ from tidewater.schemas import FLAT_FIELDS, PAGE_SCHEMA
 from tidewater.session import configure, work_dir
 from tidewater.sources.tables import path_exists
 
+RECORD_SCHEMA = "page_id long, position int, " + ", ".join(f"{f} string" for f in FLAT_FIELDS)
+
 
 def page_batch_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pages = batch.dropDuplicates(["page_id"])
-        ledger = f"{root}/page_ledger"
-        if path_exists(spark, ledger):
-            pages = pages.join(
-                spark.read.parquet(ledger).where(F.col("batch_id") != batch_id).select("page_id"),
-                "page_id",
-                "left_anti",
-            )
-        parsed = parse_pages(pages).persist()
+        parsed = parse_pages(batch).persist()
         try:
             if parsed.isEmpty():
                 return
@@ -55,7 +49,6 @@ def page_batch_writer(root: str):
             parsed.where(F.col("page_reason").isNotNull()).select(
                 "page_id", "run_id", "fetched_at", F.col("page_reason").alias("reason")
             ).write.mode("overwrite").parquet(f"{root}/page_rejects/{part}")
-            parsed.select("page_id").write.mode("overwrite").parquet(f"{ledger}/{part}")
         finally:
             parsed.unpersist()
 
@@ -74,7 +67,8 @@ def landed_pages_stream(spark: SparkSession, tables_dir: str, name: str = "api_p
 def run_page_producer(spark: SparkSession, pages: DataFrame, root: str, trigger=None):
     configure(spark)
     return (
-        pages.writeStream.foreachBatch(page_batch_writer(root))
+        pages.dropDuplicates(["page_id"])
+        .writeStream.foreachBatch(page_batch_writer(root))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -86,4 +80,6 @@ def stream_pages_to_topic(spark: SparkSession, tables_dir: str, root: str | None
     returns the published records."""
     root = root or work_dir(spark, "page_producer")
     run_page_producer(spark, landed_pages_stream(spark, tables_dir), root).awaitTermination()
-    return spark.read.parquet(f"{root}/published").select("page_id", "position", *FLAT_FIELDS)
+    if not path_exists(spark, f"{root}/published"):  # no page has landed yet
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/published").drop("batch_id")
