@@ -27,9 +27,18 @@ BUCKETS = 1 << 20
 FACTORS = 4
 # Bytes of a word's beginning, which stands for its inflected forms.
 STEM_BYTES = 5
-# Only terms whose presence goes with the label are learned: those whose
+# Terms whose presence goes with the label are learned: those whose
 # log-likelihood ratio statistic in the training texts is at least this.
 LEAST_ASSOCIATION = 12.0
+# Terms that say little alone are learned if they do in pairs: found together in
+# at least so many toxic texts that were missed, with at least this share of all
+# texts that hold both being toxic.
+PAIR_TEXTS = 10
+PAIR_TOXIC = 0.8
+# Pairs are looked for among terms in at least so many texts, but not in more than
+# a quarter of them, and among so many terms at most, those most frequent in missed texts.
+TERM_TEXTS = 20
+PAIR_TERMS = 4000
 
 
 class Terms:
@@ -75,10 +84,53 @@ def associated(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return 2 * gain >= LEAST_ASSOCIATION
 
 
-def train(texts: list[np.ndarray], labels: list[int], epochs: int = 6, rate: float = 0.1) -> FactorizationMachine:
-    """Fit a machine by AdaGrad to the distinct terms and labels (0 or 1) of texts."""
+def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, missed: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Flags the buckets outside ``known`` that go with label 1 in pairs.
+
+    ``missed`` flags the texts of label 1 that are not recognised yet; only
+    pairs that occur in these are counted, in blocks of texts."""
+    none = np.zeros(0, dtype=np.int64)
+    held = np.bincount(np.concatenate([none, *texts]), minlength=BUCKETS)
+    in_missed = np.bincount(np.concatenate([none, *(t for t, m in zip(texts, missed) if m)]), minlength=BUCKETS)
+    wanted = ~known & (held >= TERM_TEXTS) & (4 * held <= len(texts)) & (in_missed >= PAIR_TEXTS)
+    terms = np.flatnonzero(wanted)
+    terms = np.sort(terms[np.argsort(-in_missed[terms], kind="stable")[:PAIR_TERMS]])
+    place = np.full(BUCKETS, -1)
+    place[terms] = np.arange(len(terms))
+    together = np.zeros((3, len(terms), len(terms)), dtype=np.float32)  # in all, toxic and missed texts
+    for k, chosen in enumerate((np.ones(len(texts), dtype=bool), labels > 0, missed)):
+        rows = [place[t][place[t] >= 0] for t, c in zip(texts, chosen) if c]
+        for at in range(0, len(rows), 500):
+            block = np.zeros((len(rows[at : at + 500]), len(terms)), dtype=np.float32)
+            for i, own in enumerate(rows[at : at + 500]):
+                block[i, own] = 1
+            together[k] += block.T @ block
+    every, toxic, unseen = together
+    pairs = (unseen >= PAIR_TEXTS) & (toxic > PAIR_TOXIC * every)
+    np.fill_diagonal(pairs, False)
+    found = np.zeros(BUCKETS, dtype=bool)
+    found[terms[pairs.any(axis=1)]] = True
+    return found
+
+
+def train(texts: list[np.ndarray], labels: list[int]) -> FactorizationMachine:
+    """Fit a machine to the distinct terms and labels (0 or 1) of texts.
+
+    It learns the terms that go with the label first.  Where toxic texts stay
+    unrecognised, it looks for pairs of other terms that give them away, and
+    learns again with these."""
+    known = associated(texts, np.array(labels))
+    machine = descend(texts, labels, known)
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
+    scores = machine.scores(np.concatenate([np.zeros(0, dtype=np.int64), *texts]), first)
+    missed = (np.array(labels) > 0) & (scores < 0.5)
+    paired = telling_pairs(texts, np.array(labels), missed, known) if missed.sum() >= PAIR_TEXTS else np.zeros(BUCKETS, dtype=bool)
+    return descend(texts, labels, known | paired) if paired.any() else machine
+
+
+def descend(texts: list[np.ndarray], labels: list[int], seen: np.ndarray, epochs: int = 6, rate: float = 0.1) -> FactorizationMachine:
+    """Fit weights and vectors of the terms flagged in ``seen`` by AdaGrad."""
     rng = np.random.default_rng(11)
-    seen = associated(texts, np.array(labels))
     w = np.zeros(BUCKETS, dtype=np.float32)
     v = (rng.normal(0, 0.01, (BUCKETS, FACTORS)) * seen[:, None]).astype(np.float32)
     gw, gv = np.full(BUCKETS, 1e-2, dtype=np.float32), np.full((BUCKETS, FACTORS), 1e-2, dtype=np.float32)
