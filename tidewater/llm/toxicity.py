@@ -36,9 +36,10 @@ LEAST_ASSOCIATION = 12.0
 PAIR_TEXTS = 10
 PAIR_TOXIC = 0.8
 # Pairs are looked for among terms in at least so many texts, but not in more than
-# a quarter of them, and among so many terms at most, those most frequent in missed texts.
+# a quarter of them, and among so many terms at most: those whose count in missed
+# texts exceeds their share of all texts most.
 TERM_TEXTS = 20
-PAIR_TERMS = 4000
+PAIR_TERMS = 1000
 
 
 class Terms:
@@ -94,7 +95,8 @@ def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, missed: np.ndarra
     in_missed = np.bincount(np.concatenate([none, *(t for t, m in zip(texts, missed) if m)]), minlength=BUCKETS)
     wanted = ~known & (held >= TERM_TEXTS) & (4 * held <= len(texts)) & (in_missed >= PAIR_TEXTS)
     terms = np.flatnonzero(wanted)
-    terms = np.sort(terms[np.argsort(-in_missed[terms], kind="stable")[:PAIR_TERMS]])
+    excess = in_missed[terms] - held[terms] * (missed.sum() / max(len(texts), 1))
+    terms = np.sort(terms[np.argsort(-excess, kind="stable")[:PAIR_TERMS]])
     place = np.full(BUCKETS, -1)
     place[terms] = np.arange(len(terms))
     together = np.zeros((3, len(terms), len(terms)), dtype=np.float32)  # in all, toxic and missed texts
