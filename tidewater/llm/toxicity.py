@@ -123,9 +123,8 @@ def train(texts: list[np.ndarray], labels: list[int]) -> FactorizationMachine:
     learns again with these."""
     known = associated(texts, np.array(labels))
     machine = descend(texts, labels, known)
-    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    scores = machine.scores(np.concatenate([np.zeros(0, dtype=np.int64), *texts]), first)
-    missed = (np.array(labels) > 0) & (scores < 0.5)
+    score = lambda t: machine.scores(t, np.array([0, len(t)]))[0]
+    missed = np.array([y > 0 and score(t) < 0.5 for t, y in zip(texts, labels)], dtype=bool)
     paired = telling_pairs(texts, np.array(labels), missed, known) if missed.sum() >= PAIR_TEXTS else np.zeros(BUCKETS, dtype=bool)
     return descend(texts, labels, known | paired) if paired.any() else machine
 
