@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import duckdb_rows, rows_of
-from tidewater.plans import messages, pages, store, topic_health
+from tidewater.plans import messages, pages, store, topic_health, topic_rewrites
 
 CASES = [
     (store.readback_preview, store.SMALLEST_IDS_PREVIEW_SQL),
@@ -18,6 +18,7 @@ CASES = [
     (store.name_normalization_report, store.NAMES_NOT_CLEAN_SQL),
     (topic_health.offset_gap_report, topic_health.OFFSET_GAPS_SQL),
     (topic_health.consumer_lag_by_partition, topic_health.PARTITION_LAG_SQL),
+    (topic_rewrites.apply_topic_retention, topic_rewrites.RETAINED_MESSAGES_SQL),
     (topic_health.commit_latency_per_hour, topic_health.COMMIT_LATENCY_SQL),
     (topic_health.late_message_report, topic_health.LATE_MESSAGES_SQL),
     (topic_health.duplicate_delivery_report, topic_health.REPEATED_PAYLOADS_SQL),

@@ -23,7 +23,7 @@ from tidewater.operators.records import (
 from tidewater.operators.ordering import exact_percentile, micros_between
 from tidewater.schemas import DEFAULT_TOPIC, FLAT_FIELDS
 from tidewater.session import materialize, work_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import distinct_positions, read_table
 from tidewater.sources.topic import TopicSource, publish
 
 RECORD_KEY = ["page_id", "position"]
@@ -242,6 +242,26 @@ def postcode_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.groupBy("country", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
+def publish_outbox_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted record with the number of messages that name it: ``ok``,
+    ``lost`` or ``doubled``.  Messages for anything else are ``unexpected``, and
+    those that name no record are counted in one row as ``untraced``."""
+    records = classified_records(pages(spark, tables_dir)).where(F.col("reason").isNull())
+    accepted = records.select(*RECORD_KEY).distinct().withColumn("_accepted", F.lit(True))
+    named = F.col("page_id").isNotNull() & F.col("position").isNotNull()
+    published = distinct_positions(read_table(spark, tables_dir, "published_messages"))
+    counts = published.groupBy(*[F.when(named, F.col(k)).alias(k) for k in RECORD_KEY]).agg(F.count(F.lit(1)).alias("messages"))
+    status = (
+        F.when(F.col("page_id").isNull(), "untraced")
+        .when(F.col("_accepted").isNull(), "unexpected")
+        .when(F.col("messages") == 0, "lost")
+        .when(F.col("messages") == 1, "ok")
+        .otherwise("doubled")
+    )
+    both = accepted.join(counts, RECORD_KEY, "full_outer").withColumn("messages", F.coalesce("messages", F.lit(0)))
+    return both.select(*RECORD_KEY, "messages", status.alias("status"))
+
+
 def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per schedule: runs, successes, retried runs, runs without a duration, and
     the mean, largest and (lower) median duration in seconds."""

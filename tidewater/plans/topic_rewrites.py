@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tidewater.functions.ids import is_uuid, uuid_key
 from tidewater.functions.payload import payload_text
 from tidewater.operators.messages import classify_messages, decode_messages
+from tidewater.operators.offsets import match_ranges
 from tidewater.operators.ordering import number_in_order
-from tidewater.schemas import POSITION, VALUE_FIELDS, VERSION_ORDER
+from tidewater.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION, VALUE_FIELDS, VERSION_ORDER
 from tidewater.session import materialize, work_dir
 from tidewater.sources.partitioned_table import merge_into_partitions
 from tidewater.sources.tables import distinct_positions, read_table
 
+# Messages are kept for seven days.
+RETENTION_HOURS = 168
 UNHYPHENATED = r"\A([0-9a-fA-F]{8})([0-9a-fA-F]{4})([0-9a-fA-F]{4})([0-9a-fA-F]{4})([0-9a-fA-F]{12})\z"
 
 
@@ -83,3 +86,31 @@ def recover_rejected_messages(spark: SparkSession, tables_dir: str, table: str |
     merge_into_partitions(spark, table, found.where("newest"))
     beyond_repair.write.mode("overwrite").partitionBy("reason").parquet(rejects or table + "_rejects")
     return found.drop("topic")
+
+
+def apply_topic_retention(
+    spark: SparkSession, tables_dir: str, now: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Write the topic without messages older than the retention at time ``now``
+    (by default that of the latest message), but keep those that no committed
+    batch holds, so that a consumer that stood still loses nothing."""
+    messages = read_table(spark, tables_dir, "topic_messages").select(*MESSAGE_COLUMNS)
+    commits = read_table(spark, tables_dir, "stream_commits").where(F.col("committed_at").isNotNull())
+    latest = F.max("timestamp") if now is None else F.max(F.lit(now).cast("timestamp"))
+    end = messages.agg(F.unix_micros(latest)).first()[0] or 0
+    old = messages.where(F.unix_micros("timestamp") < end - RETENTION_HOURS * 3_600_000_000).select(*POSITION).distinct()
+    gone = match_ranges(old, commits, []).select(*POSITION)
+    out = target or work_dir(spark, "retained_topic")
+    distinct_positions(messages.join(gone, POSITION, "left_anti")).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
+
+
+# DuckDB statement over the landed tables that states what the job above returns by default.
+RETAINED_MESSAGES_SQL = """
+WITH latest AS (SELECT max("timestamp") AS now FROM topic_messages)
+SELECT DISTINCT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp"
+FROM topic_messages m, latest
+WHERE m."timestamp" >= now - INTERVAL 168 HOURS OR NOT EXISTS (
+  SELECT 1 FROM stream_commits c WHERE c.committed_at IS NOT NULL AND c.topic = m.topic AND c."partition" = m."partition"
+    AND m."offset" >= c.start_offset AND m."offset" < c.end_offset)
+"""
