@@ -1,83 +1,133 @@
 """Finding benchmark passages in documents, so that models are not trained on their tests.
 
-Test questions and answers are normalised to lower-case words and cut into
-windows; one Aho-Corasick automaton holds all windows and scans every document
-once.  Hits are mapped back to words and characters of the original text.
+Test questions and answers become sequences of numbered lower-case words.  One
+Aho-Corasick automaton over those numbers scans every document once.  It holds
+each benchmark text in blocks of half a window, so it grows with the benchmark
+and not with the number of its windows: any window contains a whole block.
+Where a block is found, the windows around it are looked up among those of the
+benchmark.  Hits are mapped back to words and characters of the original text.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import ahocorasick
 import numpy as np
-import regex
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import free_name, map_texts
+from tidewater.llm.texts import free_name, map_texts, text_slices
+from tidewater.llm.words import LETTERS_DIGITS, WordHasher, join_windows
 from tidewater.session import table_path
 
-# ASCII letters and digits and all characters beyond ASCII make words.
-WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
-# Benchmark text put into one automaton; a larger benchmark is scanned for in
-# several passes, each with a part of the texts.
-AUTOMATON_TEXT_BYTES = 8 << 20
-
-_TO_WORDS = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
-)
-
-
-def normalised(text: bytes) -> str:
-    """The words of ``text``, lower-cased, each between single spaces (UTF-8 bytes as characters)."""
-    words = text.translate(_TO_WORDS).split()
-    return b" ".join([b"", *words, b""]).decode("latin-1") if words else " "
-
-
-def windows(text: bytes, size: int = WINDOW_WORDS) -> set[str]:
-    """Normalised windows of ``size`` words; a shorter text is one window."""
-    words = [w for w in normalised(text).split(" ") if w]
-    return {" " + " ".join(words[i : i + size]) + " " for i in range(max(1, len(words) - size + 1)) if words}
+# Benchmark text sent to every worker at once (about 30 bytes of memory each).  Beyond it, documents are scanned
+# again for each further part, with the same results.
+AUTOMATON_TEXT_BYTES = 16 << 20
 
 
 class PassageFinder:
-    """Finds the windows of benchmark items in a text."""
-
-    def __init__(self, items: list[tuple[object, bytes]], size: int = WINDOW_WORDS) -> None:
-        owners: dict[str, set] = {}
-        for item, text in items:
-            for window in windows(text, size):
-                owners.setdefault(window, set()).add(item)
-        self.automaton = ahocorasick.Automaton()
-        for window, who in owners.items():
-            self.automaton.add_word(window, (len(window), window.count(" ") - 1, who))
-        if owners:
+    """Finds the windows of benchmark texts (columns item_id and text) in documents.
+
+    A text of fewer words than a window is one window.  Words and windows
+    compare by 64-bit hashes."""
+
+    def __init__(self, items: pa.Table, size: int = WINDOW_WORDS) -> None:
+        self.size, self.block = size, (size + 1) // 2
+        self.hasher = WordHasher(LETTERS_DIGITS, fold=True)
+        self.ids = items.column("item_id").to_pylist()
+        own = [self.hasher.words(texts) for _, texts in text_slices(iter(items.to_batches()))]
+        hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *(w.hashes for w in own)])
+        counts = np.concatenate([np.zeros(0, dtype=np.int64), *(w.counts for w in own)])
+        self.vocabulary = np.unique(hashes)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        # Short texts are found whole: their length and the numbers of their items.
+        self.short: list[tuple[int, list[int]]] = []
+        numbers, end = self._numbers(hashes), 0
+        for item, n in enumerate(counts.tolist()):
+            begin, end = end, end + n
+            if n >= size:
+                for at in range(begin, end - self.block + 1, self.block):
+                    block = tuple(numbers[at : at + self.block].tolist())
+                    if block not in self.automaton:
+                        self.automaton.add_word(block, 0)
+            elif n:
+                whole = tuple(numbers[begin:end].tolist())
+                number = self.automaton.get(whole, 0)
+                if not number:
+                    self.short.append((n, []))
+                    number = len(self.short)
+                    self.automaton.add_word(whole, number)
+                self.short[number - 1][1].append(item)
+        if len(self.automaton):
             self.automaton.make_automaton()
-
-    def __call__(self, text: bytes) -> tuple[int, list[tuple[int, int, int]], set]:
-        """Word count, (word number, start, end) of every hit word, and the items found."""
-        plain = normalised(text)
-        count = plain.count(" ") - 1
-        found = list(self.automaton.iter(plain)) if len(self.automaton) else []
-        if not found:
-            return count, [], set()
-        spaces = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), dtype=np.uint8) == 32)
-        edge = np.zeros(count + 1, dtype=np.int64)
-        for end, (length, n, _) in found:
-            first = np.searchsorted(spaces, end + 1 - length)
-            edge[first] += 1
-            edge[first + n] -= 1
-        hit = np.cumsum(edge)[:count] > 0
-        words = [(i, *m.span()) for i, m in enumerate(WORD.finditer(text.decode())) if hit[i]]
-        return count, words, set().union(*(who for _, (_, _, who) in found)) - {None}
+        left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
+        windows, owners = join_windows(hashes, size)[left >= size], np.repeat(np.arange(len(counts)), counts)[left >= size]
+        order = np.argsort(windows)
+        self.windows, self.owners = windows[order], owners[order]
+
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number in the benchmark's vocabulary, from 1; 0 for other words."""
+        at = np.searchsorted(self.vocabulary, hashes)
+        known = np.append(self.vocabulary, np.uint64(0))[at] == hashes
+        return np.where(known & (at < len(self.vocabulary)), at + 1, 0)
+
+    def _search(self, numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, set]:
+        """Numbers of the hit words of one document, and the items found."""
+        n, items, blocks = len(numbers), set(), []
+        edge = np.zeros(n + 1, dtype=np.int64)
+        for last, number in self.automaton.iter(tuple(numbers.tolist())) if n and len(self.automaton) else ():
+            length, owners = self.short[number - 1] if number else (self.block, ())
+            if number:
+                edge[last + 1 - length] += 1
+                edge[last + 1] -= 1
+                items.update(owners)
+            if length == self.block:
+                blocks.append(last + 1 - length)
+        if blocks:
+            around = np.unique(np.subtract.outer(np.array(blocks), np.arange(self.size - self.block + 1)))
+            around = around[(around >= 0) & (around <= n - self.size)]
+            windows = join_windows(hashes, self.size)[around]
+            low, high = (np.searchsorted(self.windows, windows, side=side) for side in ("left", "right"))
+            found = around[low < high]
+            edge[found] += 1
+            edge[found + self.size] -= 1
+            for a, b in set(zip(low.tolist(), high.tolist())):
+                items.update(self.owners[a:b].tolist())
+        return np.flatnonzero(np.cumsum(edge)[:n] > 0), items
+
+    def __call__(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, int, int]], set]]:
+        """Per text: word count, (word number, start, end) of every hit word, and the item_ids found."""
+        words = self.hasher.words(texts)
+        numbers, results, begin = self._numbers(words.hashes), [], 0
+        for text, a, b in zip(texts, words.first[:-1].tolist(), words.first[1:].tolist()):
+            hit, items = self._search(numbers[a:b], words.hashes[a:b])
+            spans = []
+            if len(hit):
+                # Characters before each byte: UTF-8 bytes 0x80 to 0xBF continue one.
+                leads = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
+                before = np.concatenate([[0], np.cumsum(leads)])
+                starts, ends = (before[edges[a:b][hit] - begin] for edges in (words.starts, words.ends))
+                spans = list(zip(hit.tolist(), starts.tolist(), ends.tolist()))
+            results.append((b - a, spans, {self.ids[i] for i in items} - {None}))
+            begin += len(text) + 1
+        return results
+
+
+@lru_cache(maxsize=1)
+def _worker_finder(items: Broadcast, size: int) -> PassageFinder:
+    """The finder of a Python worker, which its later tasks use again."""
+    return PassageFinder(items.value, size)
 
 
 def _finder(docs: DataFrame, benchmark: DataFrame, part: int, parts: int, size: int):
     """Task-side maker of a finder for one part of the benchmark's texts."""
     own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
-    rows = own.where("text is not null").select("item_id", "text").collect()
-    items = docs.sparkSession.sparkContext.broadcast([(r[0], r[1].encode()) for r in rows])
-    return lambda: PassageFinder(items.value, size)
+    items = docs.sparkSession.sparkContext.broadcast(own.where("text is not null").select("item_id", "text").toArrow())
+    return lambda: _worker_finder(items, size)
 
 
 def _parts(benchmark: DataFrame) -> int:
@@ -93,8 +143,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     consecutive words of a benchmark text (a shorter text is one window), with
     their number and character range; ``items`` lists the item_ids found.  Null
     texts have no words; benchmark rows without a text are skipped, those without
-    an id give hits but no item, and rows of one item_id count together.  Ids of documents may repeat or be missing.
-    Other columns are not read."""
+    an id give hits but no item, and rows of one item_id count together.  Ids of
+    documents may repeat or be missing.  Other columns are not read."""
     item = benchmark.schema["item_id"].dataType.simpleString()
     fields = f"n_words bigint, hits array<struct<word:int,start:int,end:int>>, items array<{item}>"
     parts, scans = _parts(benchmark), []
@@ -109,7 +159,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
             find = finder()
 
             def scan(_, texts):
-                counts, hits, items = zip(*map(find, texts))
+                counts, hits, items = zip(*find(texts))
                 hits = [[dict(zip(("word", "start", "end"), h)) for h in own] for own in hits]
                 return {"n_words": counts, "hits": hits, "items": [sorted(i) for i in items]}
 
@@ -137,7 +187,7 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int
 
         def make(finder=finder, flag=flag):
             find = finder()
-            return lambda _, texts: {flag: [bool(find(t)[1]) for t in texts]}
+            return lambda _, texts: {flag: [bool(hits) for _, hits, _ in find(texts)]}
 
         docs = map_texts(docs, make, f"`{flag}` boolean", keep=tuple(docs.columns)).where(f"not `{flag}`").drop(flag)
     return docs

@@ -89,7 +89,17 @@ class WordHasher:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], self.is_word[data], [False]]).view(np.int8)))
         starts, ends = edges[::2], edges[1::2]
         first = np.searchsorted(starts, begins)
-        return TextWords(starts, ends, first, self.hash.ranges(data, starts, ends), lambda a, b: self.hash.ranges(data, a, b))
+        return TextWords(starts, ends, first, self._hashes(data, starts, ends), lambda a, b: self._hashes(data, a, b))
+
+    def _hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of ascending ranges, in parts of bounded length, as a single text may be very long."""
+        found, at = [np.zeros(0, dtype=np.uint64)], 0
+        while at < len(starts):
+            begin = starts[at]
+            end = max(at + 1, int(np.searchsorted(ends, begin + SLICE_BYTES, side="right")))
+            found.append(self.hash.ranges(data[begin : ends[end - 1]], starts[at:end] - begin, ends[at:end] - begin))
+            at = end
+        return np.concatenate(found)
 
 
 class TextWords:
