@@ -6,17 +6,22 @@ one of smallest hash, is counted first.  It is the same for every occurrence of
 the 20 words, and neighbouring windows mostly share it, so few rows are
 shuffled.  Only windows around repeated ones are extended to 20 words and
 compared; text that repeats nothing is out after the first level.
+
+A passage may stand in a large share of all documents.  Each slice of texts
+therefore settles the repeats among its own windows, and sends only one
+occurrence of a window to where all its occurrences meet.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.texts import map_texts
-from tidewater.llm.words import NOT_SPACE, WordHasher
+from tidewater.llm.words import NOT_SPACE, WordHasher, mix
 from tidewater.session import table_path
 
 WINDOW_WORDS = 20
@@ -38,6 +43,23 @@ def anchor_runs(hashes: np.ndarray, fits: np.ndarray, size: int) -> tuple[np.nda
     return hashes[anchors[new]], starts[new], starts[np.append(new[1:], len(starts)) - 1]
 
 
+def spread(hashes: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """The hashes to deal rows by: settled rows get others, so that they don't meet in one task."""
+    return np.where(settled, mix(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64)), hashes).view(np.int64)
+
+
+def repeats_inside(hashes: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Flags windows of which an equal one comes earlier by (order of the document, start)."""
+    by = np.lexsort((starts, order, hashes))
+    if not len(by):
+        return np.zeros(0, dtype=bool)
+    new = np.concatenate([[True], hashes[by[1:]] != hashes[by[:-1]]])
+    leader = by[np.flatnonzero(new)][np.cumsum(new) - 1]
+    found = np.empty(len(by), dtype=bool)
+    found[by] = (order[by] != order[leader]) | (starts[by] != starts[leader])
+    return found
+
+
 def _repeated_runs(docs: DataFrame, size: int) -> DataFrame:
     """Per doc_id, the runs of window starts whose anchor occurs more than once."""
 
@@ -49,12 +71,19 @@ def _repeated_runs(docs: DataFrame, size: int) -> DataFrame:
             keys, first, last = anchor_runs(words.windows(size // 2), words.inside(size), size)
             owner = np.searchsorted(words.first, first, side="right") - 1
             base = words.first[owner]
-            return {"doc_id": part.column("doc_id").take(owner), "anchor": keys.view(np.int64), "first": first - base, "last": last - base}
+            _, one, which, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            return {
+                "doc_id": part.column("doc_id").take(owner),
+                "anchor": spread(keys, one[which] != np.arange(len(keys))),
+                "again": times[which] > 1,
+                "first": first - base,
+                "last": last - base,
+            }
 
         return find
 
-    runs = map_texts(docs, make, "anchor bigint, first int, last int")
-    again = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
+    runs = map_texts(docs, make, "anchor bigint, again boolean, first int, last int")
+    again = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("again or times > 1")
     return again.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
@@ -73,14 +102,16 @@ def _repeated_starts(docs: DataFrame, runs: DataFrame, size: int) -> DataFrame:
             starts = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
             owner = np.repeat(owner, n)
             hashes = words.windows(size)[words.first[owner] + starts]
-            return {"doc_id": part.column("doc_id").take(owner), "hash": hashes.view(np.int64), "start": starts}
+            order = pc.rank(part.column("doc_id"), tiebreaker="dense").to_numpy()[owner]
+            again = repeats_inside(hashes, order, starts)
+            return {"doc_id": part.column("doc_id").take(owner), "hash": spread(hashes, again), "again": again, "start": starts}
 
         return extend
 
     texts = docs.join(runs, "doc_id")
-    windows = map_texts(texts, make, "hash bigint, start int", read=("runs",))
+    windows = map_texts(texts, make, "hash bigint, again boolean, start int", read=("runs",))
     earlier = F.rank().over(Window.partitionBy("hash").orderBy("doc_id", "start"))
-    return windows.withColumn("rank", earlier).where("rank > 1").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    return windows.withColumn("rank", earlier).where("again or rank > 1").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

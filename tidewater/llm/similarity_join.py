@@ -26,9 +26,12 @@ from tidewater.operators.identity import connected_components
 from tidewater.session import materialize, table_path, work_dir
 
 SHINGLE_WORDS = 5
-# Sets below this size use single shingles as keys (as many of the smallest
-# hashes as two similar sets can differ in, and one more).
+# Sets below this size use single shingles as keys: the rarest ones, as many as two
+# similar sets can differ in, and one more.
 SMALL_SET = 64
+# Counters for the frequency of shingles.  Shingles that share one count as equally
+# common, which changes the order of keys, not what is found.
+COUNTERS = 1 << 18
 # Larger bands send this many lanes at least, if they have them, so that a pair
 # at the threshold misses all lanes with a chance below one in a billion.
 MISS_CHANCE = 1e-9
@@ -69,11 +72,18 @@ def parity_sketch(shingles: np.ndarray, band: int) -> bytes:
     return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
 
 
-def lane_keys(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Keys of which sets of similarity 0.8 or more share one within a band."""
+def counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def lane_keys(shingles: np.ndarray, band: int, common: np.ndarray) -> np.ndarray:
+    """Keys of which sets of similarity 0.8 or more share one within a band.
+
+    ``common`` has the frequency of each counter's shingles."""
     n = len(shingles)
     if 1 << band < SMALL_SET:
-        return mix(shingles[: n - -(-4 * n // 5) + 1])
+        rarest = np.lexsort((shingles, common[counter(shingles)]))
+        return mix(shingles[rarest[: n - -(-4 * n // 5) + 1]])
     lanes = lanes_of_band(band)
     kept = math.exp(-n / 4 / lanes)  # chance that no difference falls into a lane
     sent = lanes if lanes <= 86 else min(lanes, math.ceil(math.log(MISS_CHANCE) / math.log(1 - kept)))
@@ -88,18 +98,39 @@ def lane_keys(shingles: np.ndarray, band: int) -> np.ndarray:
     return mix(parity ^ mix(lane[begins] + np.uint64(band << 32)))
 
 
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+    """How many small sets hold the shingles of each counter."""
+
+    def make():
+        hasher = WordHasher(NOT_SPACE, fold=True)
+
+        def count(_, texts):
+            small = [s for s in shingle_sets(hasher.words(texts)) if len(s) < SMALL_SET]
+            found, times = np.unique(counter(np.concatenate([np.zeros(0, dtype=np.uint64), *small])), return_counts=True)
+            return {"counter": found, "times": times}
+
+        return count
+
+    rows = map_texts(docs, make, "counter int, times bigint", keep=()).groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    common = np.zeros(COUNTERS, dtype=np.int64)
+    common[rows.column("counter").to_numpy()] = rows.column("times").to_numpy()
+    return common
+
+
 def shingle_table(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, size and fingerprint of its shingle set, and
     for each size band it can have partners in, its parity sketch and lane keys."""
+    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
 
     def make():
+        common = frequencies.value
         hasher = WordHasher(NOT_SPACE, fold=True)
 
         def describe(_, texts):
             sets = shingle_sets(hasher.words(texts))
             prints = [np.array([s.sum(), np.bitwise_xor.reduce(mix(s))], dtype=np.uint64).tobytes() if len(s) else None for s in sets]
             bands = [
-                [{"band": b, "sketch": parity_sketch(s, b), "keys": lane_keys(s, b).view(np.int64)} for b in size_bands(len(s))]
+                [{"band": b, "sketch": parity_sketch(s, b), "keys": lane_keys(s, b, common).view(np.int64)} for b in size_bands(len(s))]
                 if len(s)
                 else []
                 for s in sets
