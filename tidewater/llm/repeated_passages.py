@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.texts import map_texts
-from tidewater.llm.words import NOT_SPACE, WordHasher, mix
+from tidewater.llm.words import NOT_SPACE, WordHasher
 from tidewater.session import table_path
 
 WINDOW_WORDS = 20
@@ -44,8 +44,8 @@ def anchor_runs(hashes: np.ndarray, fits: np.ndarray, size: int) -> tuple[np.nda
 
 
 def spread(hashes: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    """The hashes to deal rows by: settled rows get others, so that they don't meet in one task."""
-    return np.where(settled, mix(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64)), hashes).view(np.int64)
+    """The keys to deal rows by: hashes, but for settled rows their number, so that they don't meet in one task."""
+    return np.where(settled, np.arange(len(hashes), dtype=np.uint64), hashes).view(np.int64)
 
 
 def repeats_inside(hashes: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -75,15 +75,16 @@ def _repeated_runs(docs: DataFrame, size: int) -> DataFrame:
             return {
                 "doc_id": part.column("doc_id").take(owner),
                 "anchor": spread(keys, one[which] != np.arange(len(keys))),
-                "again": times[which] > 1,
-                "first": first - base,
+                # A negative start marks a repeated anchor.
+                "first": np.where(times[which] > 1, ~(first - base), first - base),
                 "last": last - base,
             }
 
         return find
 
-    runs = map_texts(docs, make, "anchor bigint, again boolean, first int, last int")
-    again = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("again or times > 1")
+    runs = map_texts(docs, make, "anchor bigint, first int, last int")
+    again = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("first < 0 or times > 1")
+    again = again.withColumn("first", F.expr("if(first < 0, ~first, first)"))
     return again.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
@@ -104,14 +105,16 @@ def _repeated_starts(docs: DataFrame, runs: DataFrame, size: int) -> DataFrame:
             hashes = words.windows(size)[words.first[owner] + starts]
             order = pc.rank(part.column("doc_id"), tiebreaker="dense").to_numpy()[owner]
             again = repeats_inside(hashes, order, starts)
-            return {"doc_id": part.column("doc_id").take(owner), "hash": spread(hashes, again), "again": again, "start": starts}
+            # A negative start marks a window that is known to start earlier too.
+            return {"doc_id": part.column("doc_id").take(owner), "hash": spread(hashes, again), "start": np.where(again, ~starts, starts)}
 
         return extend
 
     texts = docs.join(runs, "doc_id")
-    windows = map_texts(texts, make, "hash bigint, again boolean, start int", read=("runs",))
+    windows = map_texts(texts, make, "hash bigint, start int", read=("runs",))
     earlier = F.rank().over(Window.partitionBy("hash").orderBy("doc_id", "start"))
-    return windows.withColumn("rank", earlier).where("again or rank > 1").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    repeated = windows.withColumn("rank", earlier).where("start < 0 or rank > 1")
+    return repeated.groupBy("doc_id").agg(F.collect_list(F.expr("if(start < 0, ~start, start)")).alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
