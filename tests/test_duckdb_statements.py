@@ -25,6 +25,8 @@ CASES = [
     (topic_health.partition_skew_report, topic_health.PARTITION_SPREAD_SQL),
     (pages.fetch_run_durations, pages.RUN_DURATIONS_SQL),
     (pages.runs_without_pages, pages.RUNS_AND_PAGES_UNMATCHED_SQL),
+    (pages.fetch_outages, pages.FETCH_OUTAGES_SQL),
+    (store.build_typed_user_table, store.TYPED_USERS_SQL),
     (messages.dedup_landed_messages, messages.DISTINCT_POSITIONS_SQL),
 ]
 

@@ -58,6 +58,41 @@ def completeness(store: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def known_value(field: str) -> Column:
+    """The stored text, or NULL where it stands for missing data: empty text, the
+    gender ``unknown`` and the postcode ``None``."""
+    missing = ["", *{"gender": ["unknown"], "post_code": ["None"]}.get(field, [])]
+    return F.when(~F.col(field).isin(missing), F.col(field))
+
+
+def typed_profiles(users: DataFrame) -> DataFrame:
+    """Stored all-text users with typed columns; no user is lost.
+
+    Missing data is NULL.  An address of exactly three parts becomes street, city
+    and country, well-formed date texts become instants, and ``unconverted`` names
+    the fields that are filled but did not convert."""
+    address, dob, registered = (known_value(f) for f in ("address", "dob", "registered_date"))
+    parts = F.split(address, ", ", -1)
+    part = lambda i: F.when((F.size(parts) == 3) & ~parts[i].isin("", "None"), parts[i])
+    failed = {
+        "address": F.size(parts) != 3,
+        "dob": parse_instant(dob).isNull(),
+        "registered_date": parse_instant(registered).isNull(),
+    }
+    names = F.array(*[F.when(known_value(f).isNotNull() & bad, F.lit(f)) for f, bad in failed.items()])
+    return users.select(
+        "id",
+        *[known_value(f).alias(f) for f in ("first_name", "last_name", "gender")],
+        *[part(i).alias(name) for i, name in enumerate(("street", "city", "country"))],
+        *[known_value(f).alias(f) for f in ("post_code", "email", "username")],
+        parse_instant(dob).alias("born_at"),
+        parse_instant(registered).alias("registered_at"),
+        *[known_value(f).alias(f) for f in ("phone", "picture")],
+        "ingested_at",
+        F.array_compact(names).alias("unconverted"),
+    )
+
+
 def age_band(years: Column) -> Column:
     """Band of a whole-year age; 'unknown' when the age is NULL or negative."""
     return (

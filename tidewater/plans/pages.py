@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.functions.payload import encode_payload
 from tidewater.operators.records import (
@@ -279,6 +280,33 @@ def fetch_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.join(median, "dag_id", "left").withColumn("median_seconds", seconds(F.col("_median"))).drop("_median")
 
 
+def fetch_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest stretches of minutes without a successful fetch, from the first to
+    the last scheduled minute, and the failed attempts in them.
+
+    Runs are counted per minute first, so the ordered pass sees one row for each
+    minute with runs (half a million a year), however many runs there are."""
+    per_minute = runs(spark, tables_dir).groupBy(F.unix_seconds(F.date_trunc("minute", "logical_date")).alias("at")).agg(
+        F.count_if(F.col("state") == "success").alias("ok"), F.count(F.lit(1)).alias("runs")
+    )
+    covered = F.col("ok") > 0
+    since = per_minute.withColumn("stretch", F.count_if(covered).over(Window.orderBy("at")))
+    # Each stretch starts behind the covered minute that opens it and ends before the next one.
+    stretches = since.groupBy("stretch").agg(
+        F.min("at").alias("opened"),
+        F.max("at").alias("seen"),
+        (F.min("at") + F.when(F.max("ok") > 0, 60).otherwise(0)).alias("first"),
+        F.coalesce(F.sum(F.when(~covered, F.col("runs"))), F.lit(0)).alias("attempts"),
+    )
+    last = F.coalesce(F.lead("opened").over(Window.orderBy("stretch")) - 60, "seen")
+    return stretches.withColumn("last", last).where("last >= first").select(
+        F.timestamp_seconds("first").alias("first_minute"),
+        F.timestamp_seconds("last").alias("last_minute"),
+        F.expr("(last - first) div 60 + 1").alias("minutes"),
+        "attempts",
+    )
+
+
 # ----------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the landed tables that state what the jobs above
 # return; the test suite compares the jobs with them.
@@ -299,3 +327,16 @@ UNION ALL
 SELECT 'orphan_page', p.run_id, p.page_id, CAST(NULL AS VARCHAR)
 FROM p WHERE p.run_id IS NULL OR NOT EXISTS (SELECT 1 FROM fetch_runs r WHERE r.run_id = p.run_id)
 """
+
+FETCH_OUTAGES_SQL = """
+WITH tried AS (
+  SELECT date_trunc('minute', logical_date) AS slot, count(*) AS runs, count(*) FILTER (WHERE state = 'success') AS ok
+  FROM fetch_runs GROUP BY 1
+), due AS (SELECT unnest(generate_series(min(slot), max(slot), INTERVAL 1 MINUTE)) AS slot FROM tried
+), missed AS (
+  SELECT slot, coalesce(runs, 0) AS runs, slot - row_number() OVER (ORDER BY slot) * INTERVAL 1 MINUTE AS stretch
+  FROM due LEFT JOIN tried USING (slot) WHERE coalesce(ok, 0) = 0
+)
+SELECT min(slot) AS first_minute, max(slot) AS last_minute, count(*) AS minutes, sum(runs)::BIGINT AS attempts
+FROM missed GROUP BY stretch
+"""

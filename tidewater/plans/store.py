@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.dates import date_problem, parse_instant, whole_years
 from tidewater.functions.email import email_domain, email_key, email_problem
-from tidewater.operators.profiles import age_band, completeness, dob_after_registered, name_issues
+from tidewater.operators.profiles import age_band, completeness, dob_after_registered, name_issues, typed_profiles
 from tidewater.schemas import TABLE_COLUMNS, TABLE_SCHEMA, VALUE_FIELDS
 from tidewater.session import counts_and_total, table_path, work_dir
 from tidewater.sources.tables import read_table
@@ -41,6 +41,15 @@ def export_store_partitioned(spark: SparkSession, tables_dir: str, target: str |
     return spark.read.schema(schema).parquet(target)
 
 
+def build_typed_user_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the all-text user table with typed columns for analysts, to a new
+    folder unless ``target`` names one; returns it read back."""
+    target = target or work_dir(spark, "typed_users")
+    typed = typed_profiles(store(spark, tables_dir))
+    typed.write.parquet(target)
+    return spark.read.schema(typed.schema).parquet(target)
+
+
 # Catalog names of the keyed user table.
 USER_NAMESPACE = "user_streams"
 USER_TABLE = "created_users"
@@ -267,3 +276,26 @@ SELECT id, field, value, clean,
        CASE WHEN nfc <> value AND clean <> nfc THEN 'both' WHEN nfc <> value THEN 'not_nfc' ELSE 'padded' END AS issue
 FROM t WHERE clean <> value
 """
+
+TYPED_USERS_SQL = f"""
+WITH known AS (
+  SELECT id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
+         nullif(nullif(gender, ''), 'unknown') AS gender, string_split(nullif(address, ''), ', ') AS parts,
+         nullif(nullif(post_code, ''), 'None') AS post_code, nullif(email, '') AS email, nullif(username, '') AS username,
+         nullif(dob, '') AS dob, nullif(registered_date, '') AS registered, nullif(phone, '') AS phone,
+         nullif(picture, '') AS picture, ingested_at
+  FROM user_store
+), dated AS (
+  SELECT *, CASE WHEN {_VALID_INSTANT.format(c="dob")} THEN try_cast(dob AS TIMESTAMPTZ) END AS born_at,
+         CASE WHEN {_VALID_INSTANT.format(c="registered")} THEN try_cast(registered AS TIMESTAMPTZ) END AS registered_at
+  FROM known
+)
+SELECT id, first_name, last_name, gender,
+       CASE WHEN len(parts) = 3 AND parts[1] NOT IN ('', 'None') THEN parts[1] END AS street,
+       CASE WHEN len(parts) = 3 AND parts[2] NOT IN ('', 'None') THEN parts[2] END AS city,
+       CASE WHEN len(parts) = 3 AND parts[3] NOT IN ('', 'None') THEN parts[3] END AS country,
+       post_code, email, username, born_at, registered_at, phone, picture, ingested_at,
+       list_filter([CASE WHEN len(parts) <> 3 THEN 'address' END, CASE WHEN dob IS NOT NULL AND born_at IS NULL THEN 'dob' END,
+                    CASE WHEN registered IS NOT NULL AND registered_at IS NULL THEN 'registered_date' END], lambda x: x IS NOT NULL) AS unconverted
+FROM dated
+"""
