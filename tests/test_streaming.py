@@ -191,3 +191,20 @@ def test_window_counts_survive_restart(spark, sf0001, tmp_path):
     first = sorted(map(tuple, stream_messages_per_window(spark, sf0001, root).collect()))
     again = sorted(map(tuple, stream_messages_per_window(spark, sf0001, root).collect()))
     assert again == first
+
+
+def _taken_at_once(spark, job, folder):
+    """Rows of ``job`` over 25,000 messages, made up for these tests, and its number of micro-batches."""
+    topic = F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") % 20_000).alias("offset")
+    none = F.lit(None).cast("binary")
+    messages = spark.range(25_000).select(none.alias("key"), none.alias("value"), *topic, F.timestamp_seconds("offset").alias("timestamp"))
+    messages.coalesce(1).write.parquet(str(folder / "in" / "topic_messages.parquet"))
+    rows = job(spark, str(folder / "in"), str(folder / "out"))
+    return rows, len([f for f in os.listdir(folder / "out" / "checkpoint_dedup" / "commits") if not f.startswith(".")])
+
+
+def test_dedup_saves_its_state_once_per_large_batch(spark, tmp_path):
+    from tidewater.streaming.monitors import stream_dedup_landed_messages
+
+    rows, batches = _taken_at_once(spark, stream_dedup_landed_messages, tmp_path)
+    assert (rows.count(), batches) == (20_000, 1)

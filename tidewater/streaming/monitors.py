@@ -3,7 +3,8 @@
 Dedup is Spark's own stateful ``dropDuplicates`` on the message position, without
 a watermark, so copies are removed however far apart they arrive.  The state
 holds one small key per message on disk and is restored after a restart; no
-batch reads what was written before.
+batch reads what was written before.  Micro-batches are large, as each one saves
+the state anew.
 
 The windowed monitors read the deduplicated output as a stream and keep one
 aggregation state row per window (no watermark: no message is ever dropped for
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.messages import classify_messages, decode_messages
 from tidewater.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
-from tidewater.session import configure, work_dir
+from tidewater.session import configure, table_path, work_dir
 from tidewater.sources.tables import read_table
-from tidewater.sources.topic import TopicSource, land_messages
+from tidewater.sources.topic import MESSAGES_AT_ONCE, TopicSource, bounded_topic, land_messages
 
 WINDOW = "10 minutes"
 
@@ -75,8 +76,10 @@ def run_window_stream(spark: SparkSession, source_folder: str, agg, target: str,
 
 def _dedup_topic(spark: SparkSession, tables_dir: str, root: str) -> str:
     configure(spark)
-    topic = TopicSource(folder=f"{root}/topic")
-    land_messages(read_table(spark, tables_dir, "topic_messages"), topic.folder, topic.rows_per_file)
+    topic = bounded_topic(spark, table_path(tables_dir, "topic_messages"), MESSAGES_AT_ONCE)
+    if not topic:
+        topic = TopicSource(folder=f"{root}/topic", rows_per_file=MESSAGES_AT_ONCE // 10, max_messages_per_batch=MESSAGES_AT_ONCE)
+        land_messages(read_table(spark, tables_dir, "topic_messages"), topic.folder, topic.rows_per_file)
     out = f"{root}/distinct"
     run_dedup_stream(spark, topic, out, f"{root}/checkpoint_dedup").awaitTermination()
     return out
