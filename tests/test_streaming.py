@@ -208,3 +208,10 @@ def test_dedup_saves_its_state_once_per_large_batch(spark, tmp_path):
 
     rows, batches = _taken_at_once(spark, stream_dedup_landed_messages, tmp_path)
     assert (rows.count(), batches) == (20_000, 1)
+
+
+def test_window_counts_save_their_state_once_per_large_batch(spark, tmp_path):
+    from tidewater.streaming.monitors import stream_messages_per_window
+
+    rows, batches = _taken_at_once(spark, stream_messages_per_window, tmp_path)
+    assert (rows.agg(F.sum("messages")).first()[0], batches) == (20_000, 1)
