@@ -215,3 +215,10 @@ def test_window_counts_save_their_state_once_per_large_batch(spark, tmp_path):
 
     rows, batches = _taken_at_once(spark, stream_messages_per_window, tmp_path)
     assert (rows.agg(F.sum("messages")).first()[0], batches) == (20_000, 1)
+
+
+def test_reject_counts_save_their_state_once_per_large_batch(spark, tmp_path):
+    from tidewater.streaming.monitors import stream_reject_monitor
+
+    rows, batches = _taken_at_once(spark, stream_reject_monitor, tmp_path)
+    assert (rows.agg(F.sum("rejected")).first()[0], batches) == (20_000, 1)
