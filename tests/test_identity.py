@@ -146,3 +146,18 @@ def test_percentile_of_groups(spark):
         found = dict(exact_percentile(spark.createDataFrame(rows, "g string, v long"), "g", "v", percent, "p", coarse=100).collect())
         values = {g: sorted(v for k, v in rows if k == g and v is not None) for g in "abc"}
         assert found == {g: v[math.ceil(percent * len(v) / 100) - 1] for g, v in values.items()}
+
+
+def test_band_keys_tell_unlike_texts_apart(spark):
+    """Texts made up for this test: equal ones share every key, unlike ones with a common date part share none."""
+    from tidewater.operators.identity import minhash_bands
+    from tidewater.plans.identity import BANDS, ROWS
+
+    rnd = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzéλ華"
+    texts = ["".join(rnd.choices(letters, k=20)) + "|1987-04-12t08:21:33" for _ in range(600)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[0]])], "n int, text string").coalesce(1)
+    keys = {r.n: r.bands for r in rows.select("n", minhash_bands(F.col("text"), BANDS, ROWS).alias("bands")).collect()}
+    assert keys[0] == keys[600] and len(keys[0]) == BANDS
+    shared = sum(len(set(keys[i]) & set(keys[i + 1])) > 0 for i in range(599))
+    assert shared <= 20  # bands of 5 hashes would share about 34

@@ -16,8 +16,11 @@ is one candidate, expanded to its id pairs only in the output.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.session import materialize
 
@@ -65,12 +68,51 @@ def char_trigrams(sig: Column) -> Column:
     return F.when(n >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def minhash_bands(grams: Column, bands: int, rows: int) -> Column:
-    """``bands`` band keys, each a hash of ``rows`` MinHash values of ``grams``: the
-    smallest hashes under as many differently seeded hash functions."""
-    smallest = lambda seed: F.array_min(F.transform(grams, lambda gram: F.xxhash64(seed, gram)))
-    band = lambda b: F.transform(F.sequence(b * rows, b * rows + rows - 1), smallest)
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, band(b)))
+def trigrams(text: str) -> set[str]:
+    """Distinct character 3-grams of ``text`` (none for fewer than 3 characters)."""
+    return {text[i : i + 3] for i in range(len(text) - 2)}
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each value."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def minhash_bands(text: Column, bands: int, rows: int) -> Column:
+    """``bands`` band keys of a text of at least 3 characters, each a hash of ``rows``
+    MinHash values of its 3-grams: the smallest hashes under as many hash functions."""
+    seeds = _mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def keys(texts: pd.Series) -> pd.Series:
+        found = []
+        for at in range(0, len(texts), 256):  # bounds the memory for the hashes of one part
+            part = texts.iloc[at : at + 256]
+            chars = np.frombuffer("".join(part).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+            sizes = part.str.len().to_numpy()
+            ends = np.cumsum(sizes)
+            whole = np.ones(len(chars), dtype=bool)  # 3-grams that lie in one text
+            whole[ends - 1] = whole[ends - 2] = False
+            grams = chars[:-2] << np.uint64(42) | chars[1:-1] << np.uint64(21) | chars[2:]
+            grams, which = np.unique(grams[whole[:-2]], return_inverse=True)
+            starts = ends - sizes - 2 * np.arange(len(sizes))
+            smallest = np.minimum.reduceat(_mixed(grams[:, None] ^ seeds)[which], starts, axis=0)
+            key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(part), bands))
+            for row in range(rows):
+                key = _mixed(key + smallest[:, row::rows])
+            found.extend(key.view(np.int64))
+        return pd.Series(found, dtype=object)
+
+    return keys(text)
+
+
+@F.pandas_udf(T.DoubleType())
+def trigram_jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Jaccard index of the 3-gram sets of two texts (0 if both are empty)."""
+    sets = ((trigrams(x), trigrams(y)) for x, y in zip(a, b))
+    return pd.Series([len(x & y) / len(x | y) if x or y else 0.0 for x, y in sets], dtype=float)
 
 
 def jaccard(a: Column, b: Column) -> Column:

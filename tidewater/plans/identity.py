@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.email import email_key
 from tidewater.functions.text import strip_ws
-from tidewater.operators.identity import char_trigrams, connected_components, jaccard, minhash_bands, phone_digits
+from tidewater.operators.identity import connected_components, minhash_bands, phone_digits, trigram_jaccard
 from tidewater.operators.profiles import with_nfc
 from tidewater.schemas import VALUE_FIELDS
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
-# LSH shape: 20 bands of 5 MinHash rows.  A pair with Jaccard 0.8 becomes a
-# candidate with probability 1 - (1 - 0.8**5)**20 > 0.999 (0.7: about 0.97).
-BANDS = 20
-ROWS = 5
+# LSH shape: 43 bands of 7 MinHash rows.  A pair with Jaccard 0.8 becomes a
+# candidate with probability 1 - (1 - 0.8**7)**43 > 0.999 (0.7: about 0.97).
+# Bands of fewer rows find as many, but also far more pairs that are not alike.
+BANDS = 43
+ROWS = 7
 # Pairs below this similarity are never returned.
 MIN_SIMILARITY = 0.7
 
@@ -98,17 +99,15 @@ def near_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     sigs = with_nfc(s.select("id", raw_sig.alias("_raw")), "_raw", "sig").select("id", "sig").checkpoint()
     # One row per distinct signature; ids with equal signatures pair up at the end.
     distinct = sigs.select("sig", F.xxhash64("sig").alias("code")).distinct().where(F.length("sig") >= 3)
-    # A fixed number of partitions, as signatures are small and their MinHashes are not;
-    # the explode keeps the 3-grams from being built again for every hash function.
+    # A fixed number of partitions, as signatures are small and their MinHashes are not.
     spread = distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "code")
-    grams = spread.select("code", F.explode(F.array(char_trigrams(F.col("sig")))).alias("grams"))
-    banded = grams.select("code", F.explode(minhash_bands(F.col("grams"), BANDS, ROWS)).alias("band")).checkpoint()
+    banded = spread.select("code", F.explode(minhash_bands(F.col("sig"), BANDS, ROWS)).alias("band")).checkpoint()
     # Only codes go through the band join; the texts join the distinct pairs it leaves.
     sides = [banded.select("band", F.col("code").alias(f"code_{s}")) for s in "ab"]
     paired = sides[0].join(sides[1], "band").where("code_a < code_b").select("code_a", "code_b").distinct()
     for s in "ab":
         paired = paired.join(distinct.select(F.col("code").alias(f"code_{s}"), F.col("sig").alias(f"sig_{s}")), f"code_{s}")
-    similarity = jaccard(char_trigrams(F.col("sig_a")), char_trigrams(F.col("sig_b")))
+    similarity = trigram_jaccard("sig_a", "sig_b")
     candidates = paired.select("sig_a", "sig_b", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
     same = distinct.select(F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"), F.lit(1.0).alias("similarity"))
     sig_pairs = candidates.unionByName(same)
