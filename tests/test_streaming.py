@@ -222,3 +222,16 @@ def test_reject_counts_save_their_state_once_per_large_batch(spark, tmp_path):
 
     rows, batches = _taken_at_once(spark, stream_reject_monitor, tmp_path)
     assert (rows.agg(F.sum("rejected")).first()[0], batches) == (20_000, 1)
+
+
+def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
+    loc = _consume(spark, str(tmp_path / "run"), topic, "quarantine", refuse_odd)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with a log too large for Spark to broadcast unasked
+    try:
+        replayed = replay_quarantine(spark, loc)
+        assert replayed.count() > 0
+        assert "hashpartitioning(batch_id" not in replayed._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(threshold, before)
