@@ -193,12 +193,17 @@ def test_window_counts_survive_restart(spark, sf0001, tmp_path):
     assert again == first
 
 
-def _taken_at_once(spark, job, folder):
-    """Rows of ``job`` over 25,000 messages, made up for these tests, and its number of micro-batches."""
+def _made_up_topic(spark, folder):
+    """25,000 messages, made up for these tests, of which 5,000 are copies."""
     topic = F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") % 20_000).alias("offset")
     none = F.lit(None).cast("binary")
     messages = spark.range(25_000).select(none.alias("key"), none.alias("value"), *topic, F.timestamp_seconds("offset").alias("timestamp"))
     messages.coalesce(1).write.parquet(str(folder / "in" / "topic_messages.parquet"))
+
+
+def _taken_at_once(spark, job, folder):
+    """Rows of ``job`` over the made-up topic, and its number of micro-batches."""
+    _made_up_topic(spark, folder)
     rows = job(spark, str(folder / "in"), str(folder / "out"))
     return rows, len([f for f in os.listdir(folder / "out" / "checkpoint_dedup" / "commits") if not f.startswith(".")])
 
@@ -224,6 +229,20 @@ def test_reject_counts_save_their_state_once_per_large_batch(spark, tmp_path):
     assert (rows.agg(F.sum("rejected")).first()[0], batches) == (20_000, 1)
 
 
+def test_dedup_state_has_one_row_per_block_of_offsets(spark, tmp_path):
+    from tidewater.streaming.monitors import BLOCK_OFFSETS, checked_messages, run_dedup_stream
+
+    _made_up_topic(spark, tmp_path)
+    source = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=5_000, max_messages_per_batch=10_000)
+    land_messages(read_table(spark, str(tmp_path / "in"), "topic_messages"), source.folder, source.rows_per_file)
+    query = run_dedup_stream(spark, source, str(tmp_path / "distinct"), str(tmp_path / "checkpoint"), prepare=checked_messages)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert query.lastProgress.stateOperators[0].numRowsTotal == -(-20_000 // BLOCK_OFFSETS)
+    distinct = spark.read.parquet(str(tmp_path / "distinct"))
+    assert distinct.count() == distinct.select(*POSITION).distinct().count() == 20_000
+
+
 def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
     loc = _consume(spark, str(tmp_path / "run"), topic, "quarantine", refuse_odd)
     threshold = "spark.sql.autoBroadcastJoinThreshold"
