@@ -243,6 +243,15 @@ def test_dedup_state_has_one_row_per_block_of_offsets(spark, tmp_path):
     assert distinct.count() == distinct.select(*POSITION).distinct().count() == 20_000
 
 
+def test_reject_monitor_keeps_no_payloads(spark, sf0001, tmp_path):
+    from tidewater.streaming.monitors import stream_reject_monitor
+
+    rejected = stream_reject_monitor(spark, sf0001, str(tmp_path)).agg(F.sum("rejected")).first()[0]
+    distinct = spark.read.parquet(str(tmp_path / "distinct"))
+    assert "value" not in distinct.columns
+    assert rejected == distinct.where("reason is not null").count() > 0
+
+
 def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
     loc = _consume(spark, str(tmp_path / "run"), topic, "quarantine", refuse_odd)
     threshold = "spark.sql.autoBroadcastJoinThreshold"
