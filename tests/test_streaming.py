@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, land_messages, land_new_messages
 from tidewater.sources.user_table import provision_table, read_log, read_rejects, read_table_view, write_batch
 from tidewater.streaming.consumer import batch_outcomes, make_batch_writer, replay_quarantine, start_consumer
-from tidewater.streaming.jobs import batch_counts, catch_up, ingest_topic, locations_under, pending_messages
+from tidewater.streaming.jobs import batch_counts, catch_up, consume, ingest_topic, locations_under, pending_messages
 from tidewater.streaming.jobs import pending_positions, stream_topic_to_user_table
 from tidewater.streaming.monitors import stream_dedup_landed_messages
 
@@ -252,6 +252,16 @@ def test_reject_monitor_keeps_no_payloads(spark, sf0001, tmp_path):
     assert rejected == distinct.where("reason is not null").count() > 0
 
 
+def test_large_topic_is_consumed_side_by_side(spark, sf0001, tmp_path):
+    source = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=10, max_messages_per_batch=40, shares=3)
+    messages = read_table(spark, sf0001, "topic_messages")
+    for _ in range(2):  # the second run finds nothing new
+        land_new_messages(messages, source)
+        table = consume(spark, source, str(tmp_path))
+        assert _table_rows(table) == _table_rows(latest_user_per_id(spark, sf0001))
+        assert list(source.parts(spark)) == [1, 2, 3]
+
+
 def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
     loc = _consume(spark, str(tmp_path / "run"), topic, "quarantine", refuse_odd)
     threshold = "spark.sql.autoBroadcastJoinThreshold"
