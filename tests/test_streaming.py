@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, land_messages, land_new_messages
 from tidewater.sources.user_table import provision_table, read_log, read_rejects, read_table_view, write_batch
 from tidewater.streaming.consumer import batch_outcomes, make_batch_writer, replay_quarantine, start_consumer
-from tidewater.streaming.jobs import batch_counts, catch_up, consume, ingest_topic, locations_under, pending_messages
+from tidewater.streaming.jobs import BATCHES_OF_A_SHARE, batch_counts, catch_up, consume, ingest_topic, locations_under, pending_messages
 from tidewater.streaming.jobs import pending_positions, stream_topic_to_user_table
 from tidewater.streaming.monitors import stream_dedup_landed_messages
 
@@ -260,6 +260,9 @@ def test_large_topic_is_consumed_side_by_side(spark, sf0001, tmp_path):
         table = consume(spark, source, str(tmp_path))
         assert _table_rows(table) == _table_rows(latest_user_per_id(spark, sf0001))
         assert list(source.parts(spark)) == [1, 2, 3]
+        counts = batch_counts(spark, str(tmp_path / "table")).collect()
+        assert sum(r.rows for r in counts) == messages.count() and max(r.rows for r in counts) <= 40
+        assert {r.batch_id // BATCHES_OF_A_SHARE for r in counts} == {1, 2, 3}
 
 
 def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
