@@ -265,6 +265,25 @@ def test_large_topic_is_consumed_side_by_side(spark, sf0001, tmp_path):
         assert {r.batch_id // BATCHES_OF_A_SHARE for r in counts} == {1, 2, 3}
 
 
+def test_checks_are_set_up_once_for_all_batches(spark, topic, tmp_path, monkeypatch):
+    from tidewater.streaming import consumer
+
+    calls = []
+    decode = consumer.decode_messages
+    monkeypatch.setattr(consumer, "decode_messages", lambda *args, **options: calls.append(1) or decode(*args, **options))
+    loc = _consume(spark, str(tmp_path / "c"), topic)
+    assert len(os.listdir(f"{loc.table}/log")) > 1 == len(calls)
+
+
+def test_shares_hold_full_batches_however_the_input_is_cut(spark, sf0001, tmp_path):
+    source = TopicSource(folder=str(tmp_path / "topic"), rows_per_file=10, max_messages_per_batch=40, shares=3)
+    messages = read_table(spark, sf0001, "topic_messages").repartition(50)
+    land_new_messages(messages, source)
+    files = source.read(spark).groupBy(F.col("_metadata.file_path")).count().collect()
+    assert max(r[1] for r in files) == 40
+    assert sum(r[1] < 40 for r in files) <= 3
+
+
 def test_replay_brings_no_batch_to_one_task(spark, topic, tmp_path):
     loc = _consume(spark, str(tmp_path / "run"), topic, "quarantine", refuse_odd)
     threshold = "spark.sql.autoBroadcastJoinThreshold"
