@@ -229,6 +229,22 @@ def test_reject_counts_save_their_state_once_per_large_batch(spark, tmp_path):
     assert (rows.agg(F.sum("rejected")).first()[0], batches) == (20_000, 1)
 
 
+def test_messages_of_a_large_file_are_checked_by_several_tasks(spark, tmp_path):
+    """50,000 messages without a value, made up for this test, in one file."""
+    from tidewater.streaming.monitors import MESSAGES_PER_FILE, stream_reject_monitor
+
+    none = F.lit(None).cast("binary")
+    messages = spark.range(50_000).select(
+        none.alias("key"), none.alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds("id").alias("timestamp"),
+    )
+    messages.coalesce(1).write.parquet(str(tmp_path / "in" / "topic_messages.parquet"))
+    rejected = stream_reject_monitor(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rejected.agg(F.sum("rejected")).first()[0] == 50_000
+    files = spark.read.parquet(str(tmp_path / "out" / "topic")).groupBy(F.col("_metadata.file_path")).count().collect()
+    assert len(files) > 1 and max(r[1] for r in files) <= MESSAGES_PER_FILE
+
+
 def test_dedup_state_has_one_row_per_block_of_offsets(spark, tmp_path):
     from tidewater.streaming.monitors import BLOCK_OFFSETS, checked_messages, run_dedup_stream
 

@@ -12,6 +12,8 @@ the small result table in full.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from tidewater.sources.topic import MESSAGES_AT_ONCE, TopicSource, bounded_topic
 
 WINDOW = "10 minutes"
 BLOCK_OFFSETS = 1 << 13
+# Most messages in a file that is streamed in place.  A single task may have to check
+# all messages of a file, so those of large files are landed anew, in smaller ones.
+MESSAGES_PER_FILE = MESSAGES_AT_ONCE // 25
 CHECKED_SCHEMA = "topic string, partition int, offset long, kafka_ts timestamp, reason string"
 
 
@@ -117,9 +122,11 @@ def run_window_stream(spark: SparkSession, source_folder: str, agg, target: str,
 
 def _dedup_topic(spark: SparkSession, tables_dir: str, root: str, prepare=None) -> str:
     configure(spark)
-    topic = bounded_topic(spark, table_path(tables_dir, "topic_messages"), MESSAGES_AT_ONCE)
-    if not topic:
-        topic = TopicSource(folder=f"{root}/topic", rows_per_file=MESSAGES_AT_ONCE // 10, max_messages_per_batch=MESSAGES_AT_ONCE)
+    topic = bounded_topic(spark, table_path(tables_dir, "topic_messages"), MESSAGES_PER_FILE)
+    if topic:
+        topic = replace(topic, max_messages_per_batch=MESSAGES_AT_ONCE)
+    else:
+        topic = TopicSource(folder=f"{root}/topic", rows_per_file=MESSAGES_PER_FILE, max_messages_per_batch=MESSAGES_AT_ONCE)
         land_messages(read_table(spark, tables_dir, "topic_messages"), topic.folder, topic.rows_per_file)
     out = f"{root}/distinct"
     run_dedup_stream(spark, topic, out, f"{root}/checkpoint_dedup", prepare=prepare).awaitTermination()
