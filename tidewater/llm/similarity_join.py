@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import window as W
 
-from tidewater.llm.texts import map_texts
+from tidewater.llm.texts import SMALL_SLICE_BYTES, map_texts
 from tidewater.llm.words import NOT_SPACE, TextWords, WordHasher, join_windows, mix
 from tidewater.operators.identity import connected_components
 from tidewater.session import materialize, table_path, work_dir
@@ -111,7 +111,8 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
         return count
 
-    rows = map_texts(docs, make, "counter int, times bigint", keep=()).groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    counted = map_texts(docs, make, "counter int, times bigint", keep=(), slice_bytes=SMALL_SLICE_BYTES)
+    rows = counted.groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
     common = np.zeros(COUNTERS, dtype=np.int64)
     common[rows.column("counter").to_numpy()] = rows.column("times").to_numpy()
     return common
@@ -140,7 +141,7 @@ def shingle_table(docs: DataFrame) -> DataFrame:
         return describe
 
     fields = "n_shingles bigint, fingerprint binary, bands array<struct<band:int,sketch:binary,keys:array<bigint>>>"
-    return map_texts(docs, make, fields)
+    return map_texts(docs, make, fields, slice_bytes=SMALL_SLICE_BYTES)
 
 
 def bucket_members(sets: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return lambda _, texts: {"shingles": [s.view(np.int64) for s in shingle_sets(hasher.words(texts))]}
 
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(map_texts(texts, make, "shingles array<bigint>"))
+    sets = materialize(map_texts(texts, make, "shingles array<bigint>", slice_bytes=SMALL_SLICE_BYTES))
     sides = [sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in ("a", "b")]
     joined = pairs.join(sides[0], "a").join(sides[1], "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
