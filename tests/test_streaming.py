@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 from tidewater.sources.topic import TopicSource, land_messages, land_new_messages
 from tidewater.sources.user_table import provision_table, read_log, read_rejects, read_table_view, write_batch
 from tidewater.streaming.consumer import batch_outcomes, make_batch_writer, replay_quarantine, start_consumer
-from tidewater.streaming.jobs import BATCHES_OF_A_SHARE, batch_counts, catch_up, consume, ingest_topic, locations_under, pending_messages
+from tidewater.streaming.jobs import BATCHES_OF_A_SHARE, batch_counts, catch_up, consume, consumer_batch_ledger, ingest_topic, locations_under, pending_messages
 from tidewater.streaming.jobs import pending_positions, stream_topic_to_user_table
 from tidewater.streaming.monitors import stream_dedup_landed_messages
 
@@ -281,6 +281,16 @@ def test_large_topic_is_consumed_side_by_side(spark, sf0001, tmp_path):
         assert {r.batch_id // BATCHES_OF_A_SHARE for r in counts} == {1, 2, 3}
 
 
+def test_large_topic_of_small_files_is_consumed_side_by_side(spark, tmp_path):
+    """108,000 messages without a value, made up for this test."""
+    spark.range(0, 108_000, 1, 12).selectExpr(
+        "cast(null as binary) key", "cast(null as binary) value", "'t' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp"
+    ).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    counts = consumer_batch_ledger(spark, str(tmp_path), str(tmp_path / "run")).collect()
+    assert sum(r.messages for r in counts) == 108_000 and max(r.rows for r in counts) <= 10_000
+    assert len({r.batch_id // BATCHES_OF_A_SHARE for r in counts}) > 1
+
+
 def test_checks_are_set_up_once_for_all_batches(spark, topic, tmp_path, monkeypatch):
     from tidewater.streaming import consumer
 
